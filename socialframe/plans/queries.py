@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from socialframe.operators import algorithms as algo
 from socialframe.operators import business as biz
 from socialframe.operators import graph
 from socialframe.operators import profiles as prof
@@ -246,3 +247,33 @@ def co_reviewed_businesses(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_sample_per_business(spark: SparkSession, folder: str) -> DataFrame:
     return biz.review_sample_per_business(t.reviews(spark, folder))
+
+
+# Iterative graph algorithms
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.connected_components(t.friend_lists(spark, folder))
+
+
+def friend_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.friend_pagerank(t.friend_lists(spark, folder))
+
+
+def hop_distances(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.hop_distances(t.friend_lists(spark, folder))
+
+
+def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.k_core_numbers(t.friend_lists(spark, folder))
+
+
+def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.triangle_counts(t.friend_lists(spark, folder))
+
+
+def triangle_total(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.triangle_total(t.friend_lists(spark, folder))
+
+
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.friend_communities(t.friend_lists(spark, folder))
