@@ -73,9 +73,10 @@ def _common_from_degrees(pairs: DataFrame, lists: DataFrame) -> DataFrame:
         "user_a", "user_b",
         F.when(a_expands, F.col("user_a")).otherwise(F.col("user_b")).alias("expand"),
         F.when(a_expands, F.col("user_b")).otherwise(F.col("user_a")).alias("probe"))
-    candidates = (probes.join(lists.select(F.col("user_id").alias("expand"), "friends"), "expand")
-                  .select("user_a", "user_b", "probe", F.explode("friends").alias("friend_id")))
-    probe_edges = friend_edges(lists).select(F.col("src").alias("probe"), F.col("dst").alias("friend_id"))
+    edges = _edges_with_degree(lists)
+    candidates = (probes.join(edges.select(F.col("src").alias("expand"), F.col("dst").alias("friend_id")), "expand")
+                  .select("user_a", "user_b", "probe", "friend_id"))
+    probe_edges = edges.select(F.col("src").alias("probe"), F.col("dst").alias("friend_id"))
     return (candidates.join(probe_edges, ["probe", "friend_id"], "left_semi")
             .select("user_a", "user_b", "friend_id"))
 
