@@ -18,6 +18,9 @@ from socialframe.sources import business as business_src
 from socialframe.sources import friends as friends_src
 from socialframe.sources import profiles as profiles_src
 from socialframe.sources import reviews as reviews_src
+from socialframe.session import scratch_path
+from socialframe.streaming import feed
+from socialframe.streaming import lines as line_streams
 
 # Readers and quarantine tables
 
@@ -277,3 +280,69 @@ def triangle_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
     return algo.friend_communities(t.friend_lists(spark, folder))
+
+
+# Streams over the change feed and the line files. Each run uses fresh
+# result and checkpoint folders under the session's shared checkpoint folder.
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def friend_events_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "friend_events_dedup")
+    feed.dedup_events(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    return feed.read_dedup_events(spark, table)
+
+
+def current_friend_edges(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "current_friend_edges")
+    feed.track_edges(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    return feed.read_current_edges(spark, table)
+
+
+def streaming_mutual_counts(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "streaming_mutual_counts")
+    feed.track_edges(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    return feed.read_mutual_counts(spark, table)
+
+
+def adjacency_apply_events(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.apply_events(t.friend_lists(spark, folder), t.friend_events(spark, folder))
+
+
+def daily_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "daily_friendship_changes")
+    feed.count_daily_changes(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    return feed.read_daily_changes(spark, table)
+
+
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "late_event_report")
+    feed.count_late_events(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    return feed.read_late_events(spark, table)
+
+
+def user_change_activity(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "user_change_activity")
+    feed.count_user_changes(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    return feed.read_user_changes(spark, table)
+
+
+def hourly_adds_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "hourly_adds_watermarked")
+    feed.count_hourly_adds(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    return feed.read_hourly_adds(spark, table)
+
+
+def streaming_review_averages(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "streaming_review_averages")
+    line_streams.average_reviews(spark, t.table_path(folder, "review_lines"), table, f"{table}_rejects", checkpoint)
+    return line_streams.read_review_averages(spark, table)
+
+
+def streaming_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "streaming_category_counts")
+    line_streams.count_categories(spark, t.table_path(folder, "business_lines"), table, checkpoint)
+    return line_streams.read_category_counts(spark, table)

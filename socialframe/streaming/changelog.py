@@ -1,0 +1,55 @@
+"""Result tables maintained by streams as a log of per-batch changes.
+
+A stream's ``foreachBatch`` handler writes the rows a micro-batch changes to
+``<table>/_batch=<id>``, replacing that folder if the batch is replayed after
+a failure, so a batch is never applied twice. Readers merge the log: for
+additive results they sum the per-batch partials, for "latest state" results
+they keep the row of the highest batch or the greatest decision. Structured
+Streaming's checkpoint records which batches committed, so a restarted stream
+resumes after the last committed batch and loses nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "_batch"
+
+
+def write_batch(df: DataFrame, batch_id: int, table: str) -> None:
+    """Write one micro-batch's rows; a replayed batch overwrites its own folder only."""
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={int(batch_id)}")
+
+
+def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Every logged row with its ``_batch`` number; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(table)
+    except Exception as error:  # a table with no committed batch has no files yet
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+        raise
+
+
+def sum_partials(log: DataFrame, keys: Sequence[str], sums: Sequence[str] = (),
+                 maxes: Sequence[str] = ()) -> DataFrame:
+    """Merge additive partials: sum ``sums`` and take the maximum of ``maxes`` per key."""
+    aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
+    return log.groupBy(*keys).agg(*aggs)
+
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append") -> None:
+    """Process everything the source holds now, then stop (restartable from ``checkpoint``)."""
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
