@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from socialframe.operators import algorithms as algo
+from socialframe.operators import approx
 from socialframe.operators import business as biz
 from socialframe.operators import graph
 from socialframe.operators import profiles as prof
@@ -346,3 +347,21 @@ def streaming_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "streaming_category_counts")
     line_streams.count_categories(spark, t.table_path(folder, "business_lines"), table, checkpoint)
     return line_streams.read_category_counts(spark, table)
+
+
+# Estimates
+
+def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_reviewers(t.reviews(spark, folder))
+
+
+def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_degree_quantiles(t.friend_lists(spark, folder))
+
+
+def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_two_hop_reach(t.friend_lists(spark, folder))
+
+
+def approx_friend_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_friend_similarity(t.friend_lists(spark, folder))
