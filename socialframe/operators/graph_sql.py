@@ -119,3 +119,16 @@ nodes AS (SELECT user_id FROM friend_lists UNION SELECT dst FROM edges)
 SELECT n.user_id, (SELECT count(*) FROM edges e WHERE e.dst = n.user_id) AS n_listing,
        n.user_id IN (SELECT user_id FROM friend_lists) AS owns_list
 FROM nodes n WHERE n.user_id NOT IN (SELECT user_id FROM profiles)"""
+
+FRIEND_RECOMMENDATIONS_SQL = f"""{_W}
+shared AS (
+  SELECT a.src AS user_id, b.src AS candidate, count(*) AS common
+  FROM edges a JOIN edges b ON a.dst = b.dst AND a.src <> b.src
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.src = a.src AND e.dst = b.src)
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT user_id, candidate, common,
+         row_number() OVER (PARTITION BY user_id ORDER BY common DESC, candidate) AS rank
+  FROM shared)
+SELECT user_id, candidate, CAST(common AS BIGINT) AS common, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 10"""

@@ -14,6 +14,7 @@ from socialframe.operators import approx
 from socialframe.operators import business as biz
 from socialframe.operators import graph
 from socialframe.operators import profiles as prof
+from socialframe.operators import recommend
 from socialframe.plans import tables as t
 from socialframe.sources import business as business_src
 from socialframe.sources import friends as friends_src
@@ -140,6 +141,10 @@ def user_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     return graph.user_reciprocity(t.friend_lists(spark, folder))
 
 
+def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.friend_recommendations(t.friend_lists(spark, folder))
+
+
 def users_without_profile(spark: SparkSession, folder: str) -> DataFrame:
     return graph.users_without_profile(t.friend_lists(spark, folder), t.profiles(spark, folder))
 
