@@ -13,6 +13,7 @@ from socialframe.operators import algorithms as algo
 from socialframe.operators import approx
 from socialframe.operators import business as biz
 from socialframe.operators import graph
+from socialframe.operators import models
 from socialframe.operators import profiles as prof
 from socialframe.operators import recommend
 from socialframe.plans import tables as t
@@ -370,3 +371,17 @@ def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_friend_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_friend_similarity(t.friend_lists(spark, folder))
+
+
+# Learned models
+
+def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_prediction(t.reviews(spark, folder))
+
+
+def reciprocation_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.reciprocation_model(t.friend_lists(spark, folder), t.friend_events(spark, folder))
+
+
+def business_category_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.business_category_clusters(t.businesses(spark, folder))
