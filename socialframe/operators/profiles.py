@@ -86,3 +86,27 @@ def mutual_friend_details(lists: DataFrame, profiles: DataFrame, requests: DataF
             .select("user_a", "user_b",
                     F.when(F.col("user_a") == F.col("user_b"), empty)
                     .otherwise(F.coalesce("details", empty)).alias("details")))
+
+
+def friend_locality(lists: DataFrame, locations: DataFrame) -> DataFrame:
+    """How local each user's listed friends are.
+
+    For every user with a known city and state and at least one listed friend
+    (self excluded) whose city and state are known: ``user_id, n_located,
+    n_same_city, n_same_state, same_city_share, same_state_share``. Same city
+    means the same city in the same state.
+    """
+    known = locations.where(F.col("city").isNotNull() & F.col("state").isNotNull())
+    edges = friend_edges(lists).where(F.col("src") != F.col("dst"))
+    pairs = (edges.join(known.select(F.col("user_id").alias("src"), F.col("city").alias("city_u"),
+                                     F.col("state").alias("state_u")), "src")
+             .join(known.select(F.col("user_id").alias("dst"), F.col("city").alias("city_v"),
+                                F.col("state").alias("state_v")), "dst"))
+    same_state = F.col("state_u") == F.col("state_v")
+    same_city = same_state & (F.col("city_u") == F.col("city_v"))
+    return (pairs.groupBy(F.col("src").alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("n_located"),
+                 F.count(F.when(same_city, F.lit(1))).alias("n_same_city"),
+                 F.count(F.when(same_state, F.lit(1))).alias("n_same_state"))
+            .withColumn("same_city_share", F.col("n_same_city") / F.col("n_located"))
+            .withColumn("same_state_share", F.col("n_same_state") / F.col("n_located")))

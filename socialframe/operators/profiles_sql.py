@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from socialframe.sources.parsing_sql import FRIEND_LISTS_CTES, PROFILES_CTES
+from socialframe.sources.parsing_sql import FRIEND_LISTS_CTES, PROFILES_CTES, _bigint
 
 _W = f"WITH {FRIEND_LISTS_CTES}, {PROFILES_CTES},"
 
@@ -42,3 +42,23 @@ labelled AS (
 SELECT k.user_a, k.user_b,
        CASE WHEN k.user_a = k.user_b THEN []::VARCHAR[] ELSE coalesce(l.details, []::VARCHAR[]) END AS details
 FROM kept k LEFT JOIN labelled l ON l.user_a = k.user_a AND l.user_b = k.user_b"""
+
+FRIEND_LOCALITY_SQL = f"""WITH {FRIEND_LISTS_CTES},
+fields AS (
+  SELECT line_no, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM profile_lines),
+places AS (
+  SELECT {_bigint("f[1]")} AS user_id, line_no,
+         nullif(lower(trim(f[5])), '') AS city, nullif(lower(trim(f[6])), '') AS state
+  FROM fields WHERE len(f) = 10 AND {_bigint("f[1]")} IS NOT NULL),
+located AS (
+  SELECT user_id, city, state FROM places
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY line_no DESC) = 1),
+known AS (SELECT * FROM located WHERE city IS NOT NULL AND state IS NOT NULL)
+SELECT e.src AS user_id, count(*) AS n_located,
+       count(*) FILTER (WHERE a.state = b.state AND a.city = b.city) AS n_same_city,
+       count(*) FILTER (WHERE a.state = b.state) AS n_same_state,
+       count(*) FILTER (WHERE a.state = b.state AND a.city = b.city) / count(*) AS same_city_share,
+       count(*) FILTER (WHERE a.state = b.state) / count(*) AS same_state_share
+FROM edges e JOIN known a ON a.user_id = e.src JOIN known b ON b.user_id = e.dst
+WHERE e.src <> e.dst
+GROUP BY e.src"""

@@ -15,7 +15,7 @@ from socialframe.sources.events import read_friend_events, read_pair_requests
 from socialframe.sources.friends import read_friend_lists
 from socialframe.sources.lines import read_lines
 from socialframe.sources.pairs import read_pair_lists
-from socialframe.sources.profiles import read_profiles
+from socialframe.sources.profiles import profile_locations, read_profiles
 from socialframe.sources.reviews import read_reviews
 
 
@@ -35,6 +35,10 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_profiles(lines(spark, folder, "profile_lines"))
 
 
+def locations(spark: SparkSession, folder: str) -> DataFrame:
+    return profile_locations(lines(spark, folder, "profile_lines"))
+
+
 def businesses(spark: SparkSession, folder: str) -> DataFrame:
     return read_businesses(lines(spark, folder, "business_lines"))
 

@@ -8,7 +8,7 @@ latest usable line of a user (largest ``line_no``) is that user's profile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialframe.functions.text import mdy_date, parse_bigint, split_fields_dropping_trailing_empty
@@ -17,8 +17,14 @@ PROFILE_FIELDS = 10
 PROFILES_SCHEMA = "user_id bigint, name string, dob string, birth_date date"
 
 
+def _place(c: Column) -> Column:
+    """A city or state compared without case or surrounding spaces; NULL when empty."""
+    t = F.lower(F.trim(c))
+    return F.when(t != "", t)
+
+
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
-    """Per line: ``line_no, value, n_fields, user_id, name, dob, birth_date``."""
+    """Per line: ``line_no, value, n_fields, user_id, name, dob, birth_date, city, state``."""
     fields = split_fields_dropping_trailing_empty("value", ",")
     parsed = lines.select("line_no", "value", fields.alias("f"))
     return parsed.select(
@@ -27,7 +33,9 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
         parse_bigint(F.get("f", 0)).alias("user_id"),
         F.get("f", 1).alias("name"),
         F.get("f", PROFILE_FIELDS - 1).alias("dob"),
-        mdy_date(F.get("f", PROFILE_FIELDS - 1)).alias("birth_date"))
+        mdy_date(F.get("f", PROFILE_FIELDS - 1)).alias("birth_date"),
+        _place(F.get("f", 4)).alias("city"),
+        _place(F.get("f", 5)).alias("state"))
 
 
 def valid_profile_lines(lines: DataFrame) -> DataFrame:
@@ -43,6 +51,14 @@ def read_profiles(lines: DataFrame) -> DataFrame:
             .select("user_id", "p.name", "p.dob", "p.birth_date"))
 
 
+def profile_locations(lines: DataFrame) -> DataFrame:
+    """Current place of each user: ``user_id, city, state`` (lower-cased, trimmed, NULL when
+    empty), from the same latest usable line that gives the profile."""
+    latest = F.max_by(F.struct("city", "state"), F.col("line_no"))
+    return (valid_profile_lines(lines).groupBy("user_id").agg(latest.alias("p"))
+            .select("user_id", "p.city", "p.state"))
+
+
 def profile_lines_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: ``field_count`` or ``bad_user_id`` for unusable lines, ``bad_date`` for usable
     lines whose birth date cannot be read (superseded versions included)."""
