@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialframe.operators.graph import common_friends, friend_edges
+from socialframe.operators.graph import common_friends, friend_edges, reciprocal_pairs
 from socialframe.sources.pairs import requested_pairs
 
 
@@ -110,3 +110,17 @@ def friend_locality(lists: DataFrame, locations: DataFrame) -> DataFrame:
                  F.count(F.when(same_state, F.lit(1))).alias("n_same_state"))
             .withColumn("same_city_share", F.col("n_same_city") / F.col("n_located"))
             .withColumn("same_state_share", F.col("n_same_state") / F.col("n_located")))
+
+
+def age_gap_of_friends(lists: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Reciprocal pairs counted by the gap between their birth years: ``year_gap, n_pairs``.
+
+    Only pairs where both users have a readable birth date count; the gap is
+    the absolute difference of the two birth years.
+    """
+    born = profiles.where(F.col("birth_date").isNotNull()).select("user_id", F.year("birth_date").alias("y"))
+    pairs = (reciprocal_pairs(lists)
+             .join(born.select(F.col("user_id").alias("user_a"), F.col("y").alias("y_a")), "user_a")
+             .join(born.select(F.col("user_id").alias("user_b"), F.col("y").alias("y_b")), "user_b"))
+    return (pairs.groupBy(F.abs(F.col("y_a") - F.col("y_b")).cast("bigint").alias("year_gap"))
+            .agg(F.count(F.lit(1)).alias("n_pairs")))

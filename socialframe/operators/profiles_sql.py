@@ -62,3 +62,11 @@ SELECT e.src AS user_id, count(*) AS n_located,
 FROM edges e JOIN known a ON a.user_id = e.src JOIN known b ON b.user_id = e.dst
 WHERE e.src <> e.dst
 GROUP BY e.src"""
+
+AGE_GAP_OF_FRIENDS_SQL = f"""{_W}
+mutual AS (SELECT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst
+           GROUP BY 1, 2 HAVING count(*) = 2)
+SELECT CAST(abs(year(pa.birth_date) - year(pb.birth_date)) AS BIGINT) AS year_gap, count(*) AS n_pairs
+FROM mutual m JOIN profiles pa ON pa.user_id = m.a JOIN profiles pb ON pb.user_id = m.b
+WHERE pa.birth_date IS NOT NULL AND pb.birth_date IS NOT NULL
+GROUP BY 1"""

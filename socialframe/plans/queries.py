@@ -176,6 +176,10 @@ def friend_locality(spark: SparkSession, folder: str) -> DataFrame:
     return prof.friend_locality(t.friend_lists(spark, folder), t.locations(spark, folder))
 
 
+def age_gap_of_friends(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.age_gap_of_friends(t.friend_lists(spark, folder), t.profiles(spark, folder))
+
+
 def mutual_friend_details_job(spark: SparkSession, folder: str) -> DataFrame:
     return prof.mutual_friend_details(t.friend_lists(spark, folder), t.profiles(spark, folder),
                                       t.pair_requests(spark, folder))
