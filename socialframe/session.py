@@ -60,6 +60,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+class SavedTable:
+    """A DataFrame written once under the shared checkpoint folder and read back.
+
+    Writing cuts the lineage like a checkpoint, but runs the plan once, and the
+    table read back has a known size, so Spark can choose join strategies by it.
+    Every executor can read it, so a lost executor costs no recomputation.
+    """
+
+    def __init__(self, df: DataFrame, label: str):
+        self.spark = df.sparkSession
+        self.path = scratch_path(self.spark, label)
+        df.write.parquet(self.path)
+        self.df = self.spark.read.schema(df.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        """Delete the files of this table; call it only when nothing reads them any more."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets for iteration tables: the session's shuffle partition count."""
     try:
