@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from socialframe.llm import decontaminate, quality_rules, sentencepiece_codec, simhash_dedup, substring_dedup
+from socialframe.llm import (chat_format, decontaminate, html_text, quality_rules, sentencepiece_codec, simhash_dedup,
+                             substring_dedup, token_counts, token_shards, warc)
+from socialframe.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +60,36 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with its edits and place."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a context of 2048 tokens."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page under the shared folder and list what the archives hold."""
+    warc.register(spark)
+    path = scratch_path(spark, "warc")
+    warc.archive_records(_table(spark, folder, "pages")).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").option("payload", "false").load(path)
+    page = lambda column: F.regexp_extract(column, r"(-?\d+)$", 1).try_cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
+
+
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every maximal conversation as one training text."""
+    return chat_format.render_chats(_table(spark, folder, "conversations"))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as token shards under the shared folder and list where each sequence lies."""
+    return token_shards.write_shards(_table(spark, folder, "documents"), scratch_path(spark, "token-shards"),
+                                     tokenizer_file("byte_bpe_50k.tiktoken"))
