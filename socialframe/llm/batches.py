@@ -1,4 +1,4 @@
-"""Shared handling of Arrow batches of texts inside Python tasks."""
+"""Shared helpers of Python tasks: cutting Arrow batches of texts, mixing hashes, opening folders."""
 
 from __future__ import annotations
 
@@ -28,3 +28,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
     return values ^ (values >> np.uint64(33))
+
+
+def open_folder(path: str):
+    """The file system and the path within it of a local path or a URI that Arrow knows."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)

@@ -2,10 +2,10 @@
 
 Documents are tokenized and packed into sequences of one length. A keyed
 permutation, a Feistel network that is walked again while it leaves the range,
-gives every sequence its own slot in a random training order without a sort or
-a table of random numbers. Slots are cut into ranges, and each range becomes
-one file of equally long records, so the sequence of any slot is found by
-arithmetic and reading can resume anywhere.
+gives every sequence its own slot in a random training order without a table of
+random numbers. Slots are cut into ranges, and each range becomes one file of
+equally long records in slot order, so training reads files from start to end
+and can resume at any record.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from socialframe.llm.batches import text_slices
-from socialframe.session import SavedTable
+from socialframe.llm.batches import open_folder, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 4
@@ -104,64 +103,66 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int, end_id: int, i
 
 def write_shards(docs: DataFrame, folder: str, ranks_path: str, length: int = 2048, shard_sequences: int = 4096,
                  key: int = 1, end_id: int = 50256, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the shards under ``folder`` and return ``(slot, shard, offset, first_doc, n_tokens)`` of every sequence.
-
-    Shard ``k`` holds the slots from ``k * shard_sequences`` on, in order, as
-    little-endian two-byte ids, ``2 * length`` bytes each. A null text counts
-    as empty. The tokens are stored once before they are dealt out, so a retried
-    task writes the same bytes, under the same name.
+    """Write the shards under ``folder`` and return ``(slot, shard, place, first_doc, n_tokens)`` of every sequence.
+
+    Slots come from one range with room for every sequence that the documents
+    could give, so none is counted beforehand and the tokens are stored just
+    once, on their way to the shards. Reading the shards by number, each from
+    start to end, follows the slots. A shard has about ``shard_sequences``
+    records of ``2 * length`` bytes, little-endian two-byte ids, and the record
+    at ``place`` begins at byte ``place * 2 * length``. A null text counts as
+    empty. The files are written when the returned rows are computed; a retried
+    task writes the same bytes under the same name.
     """
-    stored = SavedTable(pack_sequences(docs, ranks_path, length, end_id, id_col, text_col), "token-sequences").df
-    per_part = stored.groupBy("part").agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
-    sizes = np.array([row.n for row in per_part], dtype=np.int64)
-    total = int(sizes.sum())
-    # One number per input partition, which is what turns local sequence numbers into global ones.
-    starts = dict(zip((row.part for row in per_part), (np.cumsum(sizes) - sizes).tolist()))
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    text = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    n_bytes, n_docs = docs.agg(F.coalesce(F.sum(text), F.lit(0)), F.count(F.lit(1))).first()
+    sequences = pack_sequences(docs, ranks_path, length, end_id, id_col, text_col)
+    # A token takes one byte of text at least, which bounds the sequences of every input partition.
+    room = (n_bytes + n_docs) // length + 1
+    n_slots = room * max(1, sequences.rdd.getNumPartitions())
+    # Text has about two and a half bytes a token; the estimate only sets how long a shard gets.
+    n_shards = 1 + int(0.4 * n_bytes + n_docs) // (length * shard_sequences)
+    width = -(-n_slots // n_shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = np.fromiter((starts[p] for p in batch.column(0).to_pylist()), np.int64, count=batch.num_rows)
-            slot = permuted(first + batch.column(1).to_numpy(), total, key)
-            yield pa.record_batch([pa.array(slot // shard_sequences), pa.array(slot), *batch.columns[2:]],
+            slot = permuted(batch.column(0).to_numpy() * np.int64(room) + batch.column(1).to_numpy(), n_slots, key)
+            yield pa.record_batch([pa.array(slot // width), pa.array(slot), *batch.columns[2:]],
                                   ["shard", "slot", "first_doc", "n_tokens", "tokens"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        files, place = fs.FileSystem.from_uri(folder) if ":" in folder.split("/")[0] else (fs.LocalFileSystem(), folder)
-        files.create_dir(place, recursive=True)
         from pyspark import TaskContext
 
-        attempt, shard, out = TaskContext.get().taskAttemptId(), None, None
+        files, target = open_folder(folder)
+        files.create_dir(target, recursive=True)
+        attempt, shard, place, out = TaskContext.get().taskAttemptId(), None, 0, None
 
         def finish() -> None:
             if out is not None:
                 out.close()
-                files.move(f"{place}/.{attempt}-{shard:06d}.bin", f"{place}/{shard:06d}.bin")
+                files.move(f"{target}/.{attempt}-{shard:06d}.bin", f"{target}/{shard:06d}.bin")
 
         for batch in batches:
-            offsets = []
-            for number, slot, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(4)):
+            places = []
+            for number, data in zip(batch.column(0).to_pylist(), batch.column(4)):
                 if number != shard:
                     finish()
-                    shard = number
-                    out = files.open_output_stream(f"{place}/.{attempt}-{shard:06d}.bin", compression=None)
+                    shard, place = number, 0
+                    out = files.open_output_stream(f"{target}/.{attempt}-{shard:06d}.bin", compression=None)
                 out.write(unpack(data.as_py()))
-                offsets.append(slot % shard_sequences * 2 * length)
-            yield pa.record_batch([batch.column(1), batch.column(0), pa.array(offsets, pa.int64()), *batch.columns[2:4]],
-                                  ["slot", "shard", "offset", "first_doc", "n_tokens"])
+                places.append(place)
+                place += 1
+            yield pa.record_batch([batch.column(1), batch.column(0), pa.array(places, pa.int64()), *batch.columns[2:4]],
+                                  ["slot", "shard", "place", "first_doc", "n_tokens"])
         finish()
 
-    dealt = stored.mapInArrow(slots, "shard long, slot long, first_doc long, n_tokens int, tokens binary")
-    n_shards = max(1, -(-total // shard_sequences))
-    ordered = dealt.repartition(n_shards, "shard").sortWithinPartitions("slot")
-    return ordered.mapInArrow(write, "slot long, shard long, offset long, first_doc long, n_tokens int")
-
+    dealt = sequences.mapInArrow(deal, "shard long, slot long, first_doc long, n_tokens int, tokens binary")
+    ordered = dealt.repartition(n_shards, "shard").sortWithinPartitions("shard", "slot")
+    return ordered.mapInArrow(write, "slot long, shard long, place long, first_doc long, n_tokens int")
 
-def read_slot(folder: str, slot: int, length: int = 2048, shard_sequences: int = 4096) -> np.ndarray:
-    """The ids of one slot, read from its place in its shard."""
-    from pyarrow import fs
 
-    files, place = fs.FileSystem.from_uri(folder) if ":" in folder.split("/")[0] else (fs.LocalFileSystem(), folder)
-    with files.open_input_file(f"{place}/{slot // shard_sequences:06d}.bin") as file:
-        return np.frombuffer(file.read_at(2 * length, slot % shard_sequences * 2 * length), dtype="<u2")
+def read_sequence(folder: str, shard: int, place: int, length: int = 2048) -> np.ndarray:
+    """The ids of one sequence, read from its place in its shard."""
+    files, target = open_folder(folder)
+    with files.open_input_file(f"{target}/{shard:06d}.bin") as file:
+        return np.frombuffer(file.read_at(2 * length, place * 2 * length), dtype="<u2")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, WriterCommitMessage)
 
+from socialframe.llm.batches import open_folder
 from socialframe.session import SavedTable
 
 SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, payload_bytes long, "
@@ -34,13 +35,6 @@ SUFFIX = ".warc.gz"
 READ_BYTES = 1 << 16
 
 
-def _open_folder(path: str):
-    """The file system and the path within it of a local path or a URI that Arrow knows."""
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
-
-
 def _one_line(value: str) -> str:
     return " ".join(value.split())
 
@@ -76,7 +70,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path, self.date = options["path"], options.get("date", "1970-01-01T00:00:00Z")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        files, folder = _open_folder(self.path)
+        files, folder = open_folder(self.path)
         name, out = uuid.uuid4().hex + SUFFIX, None
         for batch in iterator:
             if out is None and batch.num_rows:
@@ -90,7 +84,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
-        files, folder = _open_folder(self.path)
+        files, folder = open_folder(self.path)
         files.create_dir(folder, recursive=True)
         for message in messages:
             if message and message.name:
@@ -187,7 +181,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         from pyarrow import fs
 
-        files, folder = _open_folder(self.path)
+        files, folder = open_folder(self.path)
         found = sorted((f.path, f.size) for f in files.get_file_info(fs.FileSelector(folder, recursive=True))
                        if f.is_file and f.base_name.endswith((".warc", SUFFIX)) and f.base_name[0] not in "._")
         parts, size = [[]], 0
@@ -200,7 +194,7 @@ class WarcReader(DataSourceReader):
         return [InputPartition(p) for p in parts]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        files, _ = _open_folder(self.path)
+        files, _ = open_folder(self.path)
         accepted = lambda headers: all(_value(headers, column) in values for column, values in self.allowed)
         for path in partition.value:
             with files.open_input_file(path) as file:
