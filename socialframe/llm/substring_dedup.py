@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from socialframe.llm.batches import mix, text_slices
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-# Odd multipliers of the rolling hashes; odd numbers can be inverted modulo 2**64.
-BASES = (0x9E3779B97F4A7C15 | 1, 0xD6E8FEB86659FD93)
+# Multiplier of the rolling hashes; an odd number can be inverted modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
 SKETCH_ROWS = 2
 BITMAP_BITS = 32768
 
@@ -31,12 +31,12 @@ BITMAP_BITS = 32768
 class RunHasher:
     """Hashes of all runs of a fixed number of words, from one hash per word."""
 
-    def __init__(self, words: np.ndarray, base: int):
+    def __init__(self, words: np.ndarray):
         n = len(words)
         self.up = np.ones(n + 1, dtype=np.uint64)
         down = np.ones(n + 1, dtype=np.uint64)
-        np.multiply.accumulate(np.full(n, base, dtype=np.uint64), out=self.up[1:])
-        np.multiply.accumulate(np.full(n, pow(base, -1, 1 << 64), dtype=np.uint64), out=down[1:])
+        np.multiply.accumulate(np.full(n, BASE, dtype=np.uint64), out=self.up[1:])
+        np.multiply.accumulate(np.full(n, pow(BASE, -1, 1 << 64), dtype=np.uint64), out=down[1:])
         self.sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(words * down[:-1], out=self.sums[1:])
 
@@ -71,11 +71,11 @@ class Windows:
         self.anchors = np.zeros(0, dtype=np.uint64)
         if len(self.starts):
             half = max(1, length // 2)
-            grams = RunHasher(hashes, BASES[0]).runs(half)
+            grams = RunHasher(hashes).runs(half)
             self.anchors = _sliding_minimum(grams, length - half + 1)[self.starts]
 
-    def hashes(self, base: int) -> np.ndarray:
-        return RunHasher(self.words, base).runs(self.length)[self.starts] if len(self.starts) else self.anchors
+    def hashes(self) -> np.ndarray:
+        return RunHasher(self.words).runs(self.length)[self.starts] if len(self.starts) else self.anchors
 
 
 def _cells(anchors: np.ndarray, row: int, cells: int) -> np.ndarray:
@@ -119,7 +119,7 @@ def repeated_cells(docs: DataFrame, length: int, cells: int) -> np.ndarray:
 
 
 def candidate_windows(docs: DataFrame, length: int, cells: int, bitmap) -> DataFrame:
-    """Windows whose anchor the sketch reports as repeated: a 96-bit hash, the document and the first word."""
+    """Windows whose anchor the sketch reports as repeated: a 64-bit hash, the document and the first word."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
         for batch in batches:
@@ -132,13 +132,12 @@ def candidate_windows(docs: DataFrame, length: int, cells: int, bitmap) -> DataF
                 if keep.any():
                     rows = pa.array(found.rows[keep])
                     yield pa.record_batch([
-                        pa.array(found.hashes(BASES[0])[keep].view(np.int64)),
-                        pa.array((found.hashes(BASES[1])[keep] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                        pa.array(found.hashes()[keep].view(np.int64)),
                         part.column(0).take(rows), part.column(1).take(rows),
                         pa.array(found.first_words[keep].astype(np.int32))],
-                        ["hash", "check", "doc_id", "text_key", "start"])
+                        ["hash", "doc_id", "text_key", "start"])
 
-    return docs.mapInArrow(find, "hash long, check int, doc_id long, text_key int, start int")
+    return docs.mapInArrow(find, "hash long, doc_id long, text_key int, start int")
 
 
 def cut_words(text: str, starts: np.ndarray, length: int) -> tuple[str, int]:
@@ -171,7 +170,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
 
     A word goes when it lies in a window of ``window_words`` words whose word
     sequence also starts in a document with a smaller id. Windows are judged on
-    the texts as they come in. A null text has no words and stays null; a row
+    the texts as they come in and compared by a 64-bit hash of their words. A null text has no words and stays null; a row
     with a null id keeps its text. Rows that share an id count as one document
     and keep what only they repeat. ``most_cells`` bounds the memory of the
     sketch; a smaller one ships more windows to the exact pass and changes no result.
@@ -185,9 +184,9 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
     bitmap = spark.sparkContext.broadcast(repeated_cells(source, window_words, cells))
 
     windows = candidate_windows(source, window_words, cells, bitmap)
-    first = (windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    first = (windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
              .where("first_id < last_id").drop("last_id"))
-    repeats = (windows.join(first, ["hash", "check"]).where("doc_id > first_id")
+    repeats = (windows.join(first, "hash").where("doc_id > first_id")
                .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
 
     names = docs.columns
