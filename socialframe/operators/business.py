@@ -45,7 +45,9 @@ def ratings_by_address(business: DataFrame, reviews: DataFrame, needle: str = "S
     output rows are kept, and an id on two matching rows yields its reviews twice.
     """
     matching = business.where(F.col("address").contains(needle)).select("business_id")
-    return matching.join(reviews, "business_id").select("reviewer_id", "stars")
+    # The semi-join moves below the step that drops repeated reviews, which then sees only these.
+    wanted = reviews.join(matching, "business_id", "left_semi")
+    return matching.join(wanted, "business_id").select("reviewer_id", "stars")
 
 
 def rated_businesses(business: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def orphan_reviews(business: DataFrame, reviews: DataFrame) -> DataFrame:
 def unreviewed_businesses(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Ids with a business row but no review: ``business_id, n_rows``."""
     rows = business.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    return rows.join(reviews.select("business_id"), "business_id", "left_anti")
+    return rows.join(reviews.select("business_id").distinct(), "business_id", "left_anti")
 
 
 def business_id_conflicts(business: DataFrame) -> DataFrame:
@@ -193,7 +195,11 @@ def co_reviewed_businesses(reviews: DataFrame, min_common: int = 2) -> DataFrame
     reviewers on both sides, and the pair counts are combined before the
     shuffle.
     """
-    rb = reviews.select("reviewer_id", "business_id").distinct()
+    distinct = reviews.select("reviewer_id", "business_id").distinct()
+    # A business with fewer reviewers than that cannot share enough of them with any other.
+    enough = (distinct.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviewers"))
+              .where(F.col("n_reviewers") >= min_common))
+    rb = distinct.join(enough.select("business_id"), "business_id", "left_semi")
     a = rb.select("reviewer_id", F.col("business_id").alias("business_a"))
     b = rb.select("reviewer_id", F.col("business_id").alias("business_b"))
     return (a.join(b, "reviewer_id").where(F.col("business_a") < F.col("business_b"))

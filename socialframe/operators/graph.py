@@ -106,6 +106,13 @@ def _sorted_lists(common: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual")))
 
 
+def lists_of_requested(lists: DataFrame, requests: DataFrame) -> DataFrame:
+    """The lists of users named in requests. The semi-join moves below the step that merges a
+    user's lines, so the rest of the graph is dropped before any shuffle."""
+    users = requests.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).where("user_id IS NOT NULL").distinct()
+    return lists.join(users, "user_id", "left_semi")
+
+
 def _edge_flags(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     """Pairs with ``a_lists_b`` and ``b_lists_a`` flags."""
     e = friend_edges(lists)
@@ -131,6 +138,7 @@ def mutual_friends(lists: DataFrame, requests: DataFrame | None = None) -> DataF
     """
     if requests is None:
         return mutual_friends_all_edges(lists)
+    lists = lists_of_requested(lists, requests)
     flagged = _edge_flags(canonical_requested_pairs(requests), lists).where(
         F.col("a_lists_b") | F.col("b_lists_a"))
     both = flagged.where(F.col("a_lists_b") & F.col("b_lists_a") & (F.col("user_a") != F.col("user_b")))
@@ -166,7 +174,7 @@ def top_mutual_pair(pair_lists: DataFrame) -> DataFrame:
 
 def connected_pairs(lists: DataFrame, requests: DataFrame) -> DataFrame:
     """Requested pairs (smaller id first) joined by an edge: ``user_a, user_b, edges`` (1 or 2)."""
-    flagged = _edge_flags(canonical_requested_pairs(requests), lists)
+    flagged = _edge_flags(canonical_requested_pairs(requests), lists_of_requested(lists, requests))
     edges = (F.when(F.col("user_a") == F.col("user_b"), F.col("a_lists_b").cast("int"))
              .otherwise(F.col("a_lists_b").cast("int") + F.col("b_lists_a").cast("int")))
     return flagged.select("user_a", "user_b", edges.alias("edges")).where(F.col("edges") > 0)
@@ -176,7 +184,7 @@ def pair_friend_lists(lists: DataFrame, requests: DataFrame) -> DataFrame:
     """Both users' lists for every distinct requested pair, in the order requested."""
     from socialframe.sources.pairs import requested_pairs
 
-    pairs = requested_pairs(requests)
+    pairs, lists = requested_pairs(requests), lists_of_requested(lists, requests)
     la = lists.select(F.col("user_id").alias("user_a"), F.col("friends").alias("friends_a"))
     lb = lists.select(F.col("user_id").alias("user_b"), F.col("friends").alias("friends_b"))
     return (pairs.join(la, "user_a", "left").join(lb, "user_b", "left")
@@ -188,7 +196,7 @@ def pair_request_status(lists: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request with ``status`` (invalid, mutual, one_way, none) and ``n_common``."""
     valid = (requests.where(F.col("user_a").isNotNull() & F.col("user_b").isNotNull()
                             & (F.col("user_a") != F.col("user_b"))))
-    pairs = canonical_requested_pairs(valid)
+    pairs, lists = canonical_requested_pairs(valid), lists_of_requested(lists, requests)
     common = (common_friends(pairs, lists).groupBy("user_a", "user_b")
               .agg(F.count(F.lit(1)).alias("n")))
     answered = (_edge_flags(pairs, lists).join(common, ["user_a", "user_b"], "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialframe.operators.graph import common_friends, friend_edges, reciprocal_pairs
+from socialframe.operators.graph import common_friends, friend_edges, lists_of_requested, reciprocal_pairs
 from socialframe.sources.pairs import requested_pairs
 
 
@@ -69,7 +69,7 @@ def mutual_friend_details(lists: DataFrame, profiles: DataFrame, requests: DataF
     non-empty list; a friend without a profile gives a NULL label, and a pair
     naming one user twice gets ``[]``.
     """
-    pairs = requested_pairs(requests)
+    pairs, lists = requested_pairs(requests), lists_of_requested(lists, requests)
     sizes = lists.select(F.col("user_id"), F.size("friends").alias("d"))
     kept = (pairs.join(sizes.select(F.col("user_id").alias("user_a"), F.col("d").alias("da")), "user_a", "left")
             .join(sizes.select(F.col("user_id").alias("user_b"), F.col("d").alias("db")), "user_b", "left")

@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit -m socialframe.plans.cli JOB --input NAME=PATH ... --output PATH [--param NAME=VALUE ...]
+    spark-submit socialframe/plans/cli.py JOB --input NAME=PATH ... --output PATH [--param NAME=VALUE ...]
 
 for example::
 
@@ -44,12 +44,13 @@ def main(argv: list[str] | None = None) -> int:
 
     fn = JOBS[args.job]
     kwargs: dict[str, object] = dict(_pairs(args.input))
+    params = inspect.signature(fn).parameters
     for out in args.output:
-        if "=" in out:
+        # Only a parameter of the job before the sign makes it NAME=PATH; paths may hold one too.
+        if out.partition("=")[0] in params:
             kwargs.update(_pairs([out]))
         else:
             kwargs["output"] = out
-    params = inspect.signature(fn).parameters
     for name, value in _pairs(args.param).items():
         annotation = str(params[name].annotation)
         kwargs[name] = int(value) if "int" in annotation else value

@@ -8,18 +8,21 @@ or folders of text part files. Jobs that replace earlier output use save mode
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from socialframe.operators import business as biz
 from socialframe.operators import graph
 from socialframe.operators import profiles as prof
-from socialframe.sources.business import read_businesses
+from socialframe.sources.business import business_lines_rejects, read_businesses
 from socialframe.sources.events import read_pair_requests
-from socialframe.sources.friends import read_friend_lists
+from socialframe.sources.friends import friend_lines_rejects, read_friend_lists
 from socialframe.sources.lines import read_lines
 from socialframe.sources.pairs import read_pair_lists
-from socialframe.sources.profiles import read_profiles
-from socialframe.sources.reviews import read_reviews
+from socialframe.sources.profiles import profile_lines_rejects, read_profiles
+from socialframe.sources.reviews import read_reviews, review_lines_rejects
 from socialframe.sources.writers import write_keyed_text, write_tsv
 
 PAIR_KEY = ["user_a", "user_b"]
@@ -33,6 +36,27 @@ def mutual_friends_job(spark: SparkSession, friend_lines: str, pair_requests: st
     return result
 
 
+def mutual_friends_all_edges_job(spark: SparkSession, friend_lines: str, output: str) -> DataFrame:
+    """Common friends of every pair joined by an edge, saved as ``a,b<TAB>id,id,...``."""
+    result = graph.mutual_friends_all_edges(read_friend_lists(read_lines(spark, friend_lines)))
+    write_keyed_text(result, output, PAIR_KEY, "mutual", mode="overwrite")
+    return result
+
+
+def quarantine_job(spark: SparkSession, output: str, friend_lines: str | None = None, profile_lines: str | None = None,
+                   business_lines: str | None = None, review_lines: str | None = None) -> DataFrame:
+    """Save the unusable lines of the given inputs as one Parquet table, a partition per ``source``."""
+    readers = ((friend_lines, friend_lines_rejects, "friend_lines"), (profile_lines, profile_lines_rejects, "profile_lines"),
+               (business_lines, business_lines_rejects, "business_lines"), (review_lines, review_lines_rejects, "review_lines"))
+    tables = [find(read_lines(spark, path)).select("line_no", "value", "reason", F.lit(name).alias("source"))
+              for path, find, name in readers if path]
+    if not tables:
+        raise ValueError("name at least one input")
+    result = reduce(DataFrame.unionByName, tables)
+    result.write.mode("overwrite").partitionBy("source").parquet(output)
+    return result
+
+
 def top_mutual_pair_job(spark: SparkSession, mutual_lines: str, output: str) -> DataFrame:
     """The pair with the longest saved list, read from every part file, saved as ``a,b<TAB>n``."""
     result = graph.top_mutual_pair(read_pair_lists(read_lines(spark, mutual_lines)))

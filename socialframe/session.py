@@ -26,6 +26,7 @@ CLUSTER_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -79,79 +80,3 @@ class SavedTable:
         jvm = self.spark.sparkContext._jvm
         folder = jvm.org.apache.hadoop.fs.Path(self.path)
         folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets for iteration tables: the session's shuffle partition count."""
-    try:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        return 200
-
-
-def write_bucketed(df: DataFrame, key: str, label: str, buckets: int | None = None) -> tuple[str, DataFrame]:
-    """Write ``df`` as an external table bucketed by ``key`` under the shared checkpoint folder;
-    return the table's catalog name and the table.
-
-    Iterative algorithms join a large fixed table (edges) with a per-round
-    state table (one row per user) on the same key in every round. When both
-    are bucketed by that key into the same number of buckets, the join reads
-    matching buckets side by side and neither table is shuffled again; only
-    the messages of the round are. Like a checkpoint, the written table also
-    cuts the lineage, so a lost executor costs at most the current round.
-    """
-    spark = df.sparkSession
-    n = buckets or bucket_count(spark)
-    name = f"socialframe_{label}_{uuid.uuid4().hex}"
-    df.write.bucketBy(n, key).option("path", scratch_path(spark, label)).saveAsTable(name)
-    return name, spark.table(name)
-
-
-def drop_table_entry(spark: SparkSession, name: str) -> None:
-    """Remove the catalog entry of a table made by ``write_bucketed``. The table is external,
-    so its files stay with the session's other checkpoint files."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-# Edge count from which iterative algorithms keep their state in bucketed
-# tables; below it a round is cheap enough that plain checkpoints are faster.
-DEFAULT_BUCKETED_MIN_EDGES = 50_000_000
-
-
-class RoundStore:
-    """Where an iterative algorithm keeps its edges and per-round state.
-
-    With ``bucketed`` true every ``put`` writes a table bucketed by the given
-    key (see ``write_bucketed``); otherwise it takes a reliable checkpoint.
-    ``start`` picks the mode from the size of the edge table.
-    """
-
-    def __init__(self, spark: SparkSession, label: str, bucketed: bool):
-        self.spark, self.label, self.bucketed = spark, label, bucketed
-        self._names: dict[int, str] = {}
-
-    @classmethod
-    def start(cls, edges: DataFrame, key: str, label: str,
-              min_edges: int = DEFAULT_BUCKETED_MIN_EDGES) -> tuple["RoundStore", DataFrame]:
-        """Checkpoint ``edges``, pick the mode from their row count (the count stops at
-        ``min_edges``) and return the store with the edges as the rounds should read them."""
-        spark = edges.sparkSession
-        checkpoint_root(spark)
-        saved = edges.checkpoint(eager=True)
-        big = min_edges <= 0 or saved.limit(min_edges).count() >= min_edges
-        store = cls(spark, label, big)
-        return store, (store.put(saved, key) if big else saved)
-
-    def put(self, df: DataFrame, key: str) -> DataFrame:
-        if not self.bucketed:
-            checkpoint_root(self.spark)
-            return df.checkpoint(eager=True)
-        name, table = write_bucketed(df, key, self.label)
-        self._names[id(table)] = name
-        return table
-
-    def drop(self, df: DataFrame) -> None:
-        """Forget a table from ``put`` that no later step reads."""
-        name = self._names.pop(id(df), None)
-        if name:
-            drop_table_entry(self.spark, name)

@@ -30,8 +30,9 @@ def keyed_text_lines(df: DataFrame, keys: Sequence[str], value: str,
 
 def write_keyed_text(df: DataFrame, path: str, keys: Sequence[str], value: str,
                      key_sep: str = ",", item_sep: str = ",", mode: str = "errorifexists") -> None:
-    """Save ``key<TAB>value`` lines with a compound key and a scalar or list value."""
-    keyed_text_lines(df, keys, value, key_sep, item_sep).write.mode(mode).text(path)
+    """Save ``key<TAB>value`` lines with a compound key and a scalar or list value, each file in order of its key text."""
+    lines = keyed_text_lines(df, keys, value, key_sep, item_sep)
+    lines.sortWithinPartitions(F.substring_index("value", "\t", 1)).write.mode(mode).text(path)
 
 
 def tsv_lines(df: DataFrame) -> DataFrame:
