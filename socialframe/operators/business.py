@@ -114,6 +114,21 @@ def category_ratings(business: DataFrame, reviews: DataFrame) -> DataFrame:
             .select("category", "n_reviews", (F.col("s") / F.col("n_reviews")).alias("avg_stars")))
 
 
+def category_rating_spread(business: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category, how far apart the mean ratings of its reviewed businesses lie: ``category,
+    n_businesses, min_avg, max_avg, stddev_avg, share_above``.
+
+    Every business weighs the same. ``share_above`` is the share of them above
+    the mean of all reviews; a difference of up to 1e-9 is not above.
+    """
+    overall = reviews.agg(F.coalesce(F.avg("stars"), F.lit(0.0))).first()[0]
+    rated = business_categories(business).distinct().join(average_ratings(reviews), "business_id")
+    return rated.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_businesses"), F.min("avg_stars").alias("min_avg"), F.max("avg_stars").alias("max_avg"),
+        F.stddev_pop("avg_stars").alias("stddev_avg"),
+        F.avg((F.col("avg_stars") - F.lit(overall) > 1e-9).cast("double")).alias("share_above"))
+
+
 def ratings_by_state(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews per state written at the end of the address: ``state, n_reviews, avg_stars``."""
     states = business.select("business_id", address_state("address").alias("state"))

@@ -69,6 +69,13 @@ CATEGORY_RATINGS_SQL = f"""{_BR} {_CARRIED}
 SELECT c.category, count(*) AS n_reviews, avg(r.stars) AS avg_stars
 FROM carried c JOIN reviews r ON r.business_id = c.business_id GROUP BY c.category"""
 
+CATEGORY_RATING_SPREAD_SQL = f"""{_BR} {_CARRIED},
+means AS (SELECT business_id, avg(stars) AS m FROM reviews GROUP BY 1),
+rated AS (SELECT DISTINCT c.category, c.business_id, m FROM carried c JOIN means USING (business_id))
+SELECT category, count(*), min(m), max(m), stddev_pop(m),
+       avg(CASE WHEN m - (SELECT avg(stars) FROM reviews) > 1e-9 THEN 1.0 ELSE 0.0 END)
+FROM rated GROUP BY category"""
+
 RATINGS_BY_STATE_SQL = f"""WITH {BUSINESS_CTES}, {REVIEWS_CTES}
 SELECT CASE WHEN strpos(b.address, ',') > 0
             THEN regexp_replace(split_part(b.address, ',', -1), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')

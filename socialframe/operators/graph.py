@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from socialframe.operators.joins import one_row
 from socialframe.sources.pairs import canonical_requested_pairs
@@ -267,3 +268,17 @@ def graph_nodes(lists: DataFrame) -> DataFrame:
 def users_without_profile(lists: DataFrame, profiles: DataFrame) -> DataFrame:
     """Graph ids with no profile row: ``user_id, n_listing, owns_list``."""
     return graph_nodes(lists).join(profiles.select("user_id"), "user_id", "left_anti")
+
+
+def friendship_periods(events: DataFrame) -> DataFrame:
+    """From when to when each user listed each friend: ``user_id, friend_id, valid_from, valid_to``.
+
+    At a time with several changes of one friendship a removal wins. A period
+    that has not ended has a null end. Repeated adds and removals change nothing.
+    """
+    moments = events.groupBy("user_id", "friend_id", "event_time").agg(F.every(F.col("action") == "add").alias("listed"))
+    order = Window.partitionBy("user_id", "friend_id").orderBy("event_time")
+    changes = (moments.withColumn("before", F.coalesce(F.lag("listed").over(order), F.lit(False)))
+               .where(F.col("listed") != F.col("before")))
+    return (changes.withColumn("valid_to", F.lead("event_time").over(order)).where("listed")
+            .select("user_id", "friend_id", F.col("event_time").alias("valid_from"), "valid_to"))

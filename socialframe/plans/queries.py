@@ -231,6 +231,10 @@ def category_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return biz.category_ratings(t.businesses(spark, folder), t.reviews(spark, folder))
 
 
+def category_rating_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return biz.category_rating_spread(t.businesses(spark, folder), t.reviews(spark, folder))
+
+
 def ratings_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return biz.ratings_by_state(t.businesses(spark, folder), t.reviews(spark, folder))
 
@@ -305,6 +309,10 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def friendship_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.friendship_periods(t.friend_events(spark, folder))
+
+
 def friend_events_dedup(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "friend_events_dedup")
     feed.dedup_events(spark, t.table_path(folder, "friend_events"), table, checkpoint)

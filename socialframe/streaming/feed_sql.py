@@ -60,3 +60,14 @@ SELECT business_id, avg(stars) AS avg_stars, count(*) AS n_reviews FROM reviews
 STREAMING_CATEGORY_COUNTS_SQL = f"""WITH {BUSINESS_CTES}
 SELECT category, count(*) AS n
 FROM (SELECT unnest({category_pieces_sql("categories_raw")}) AS category FROM business) GROUP BY category"""
+
+FRIENDSHIP_PERIODS_SQL = """WITH moments AS (
+  SELECT user_id, friend_id, event_time, bool_and(action = 'add') AS listed FROM friend_events GROUP BY ALL),
+starts AS (
+  SELECT * FROM moments m WHERE listed AND NOT coalesce((
+    SELECT arg_max(p.listed, p.event_time) FROM moments p
+    WHERE p.user_id = m.user_id AND p.friend_id = m.friend_id AND p.event_time < m.event_time), false))
+SELECT s.user_id, s.friend_id, s.event_time, (
+  SELECT min(e.event_time) FROM moments e
+  WHERE e.user_id = s.user_id AND e.friend_id = s.friend_id AND e.event_time > s.event_time AND NOT e.listed)
+FROM starts s"""
