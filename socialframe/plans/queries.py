@@ -64,7 +64,9 @@ def review_lines_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews_src.review_upsert(t.lines(spark, folder, "review_lines"))
+    table = scratch_path(spark, "reviews")
+    reviews_src.merge_reviews(t.lines(spark, folder, "review_lines"), table, f"{table}-rejects")
+    return reviews_src.read_review_table(spark, table)
 
 
 def read_pair_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,12 +329,15 @@ def current_friend_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_mutual_counts(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "streaming_mutual_counts")
-    feed.track_edges(spark, t.table_path(folder, "friend_events"), table, checkpoint)
+    feed.track_mutual_counts(spark, t.table_path(folder, "friend_events"), table, checkpoint)
     return feed.read_mutual_counts(spark, table)
 
 
 def adjacency_apply_events(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.apply_events(t.friend_lists(spark, folder), t.friend_events(spark, folder))
+    table = scratch_path(spark, "adjacency")
+    feed.store_friend_lists(t.friend_lists(spark, folder), table)
+    feed.apply_events(t.friend_events(spark, folder), table)
+    return feed.read_friend_table(spark, table)
 
 
 def daily_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,16 @@ with an optional decimal part; extra parts are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialframe.functions.text import is_decimal_text, split_parts
+from socialframe.sources.stored import StoredTable
 
-REVIEWS_SCHEMA = "review_id string, reviewer_id string, business_id string, stars double"
+REVIEW_TABLE = StoredTable(
+    "review_id string, latest struct<line_no: bigint, reviewer_id: string, business_id: string, stars: double>",
+    ("review_id",), {"latest": "max"})
+QUARANTINE = StoredTable("line_no bigint, value string, reason string")
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         F.when(is_decimal_text(stars_text), stars_text.try_cast("double")).alias("stars"))
 
 
-def _usable(parsed: DataFrame) -> DataFrame:
+def usable_reviews(parsed: DataFrame) -> DataFrame:
     return parsed.where((F.col("n_parts") >= 4) & F.col("stars").isNotNull())
 
 
@@ -37,7 +41,7 @@ def read_reviews(lines: DataFrame) -> DataFrame:
     business across all partitions instead of gathering it in one.
     """
     distinct = lines.select("value").distinct().withColumn("line_no", F.lit(0).cast("bigint"))
-    return _usable(parse_review_lines(distinct)).select("review_id", "reviewer_id", "business_id", "stars")
+    return usable_reviews(parse_review_lines(distinct)).select("review_id", "reviewer_id", "business_id", "stars")
 
 
 def review_lines_rejects(lines: DataFrame) -> DataFrame:
@@ -48,9 +52,20 @@ def review_lines_rejects(lines: DataFrame) -> DataFrame:
     return parsed.select("line_no", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def review_upsert(lines: DataFrame) -> DataFrame:
-    """Latest usable line per review id: ``review_id, reviewer_id, business_id, stars, last_line_no``."""
-    latest = F.max_by(F.struct("reviewer_id", "business_id", "stars", "line_no"), F.col("line_no"))
-    return (_usable(parse_review_lines(lines)).groupBy("review_id").agg(latest.alias("r"))
-            .select("review_id", "r.reviewer_id", "r.business_id", "r.stars",
-                    F.col("r.line_no").alias("last_line_no")))
+def merge_reviews(lines: DataFrame, table: str, quarantine: str) -> None:
+    """Merge lines into a stored review table: a later usable line replaces an earlier one of its review id.
+
+    Unusable lines are added to the quarantine table. Merging the same lines
+    again leaves the review table as it is.
+    """
+    latest = F.struct("line_no", "reviewer_id", "business_id", "stars").alias("latest")
+    batch = REVIEW_TABLE.upsert(usable_reviews(parse_review_lines(lines)).select("review_id", latest), table)
+    QUARANTINE.upsert(review_lines_rejects(lines), quarantine, batch)
+    REVIEW_TABLE.compact(lines.sparkSession, table)
+
+
+def read_review_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored reviews: ``review_id, reviewer_id, business_id, stars, last_line_no``."""
+    return REVIEW_TABLE.read(spark, table).select(
+        "review_id", "latest.reviewer_id", "latest.business_id", "latest.stars",
+        F.col("latest.line_no").alias("last_line_no"))

@@ -5,10 +5,10 @@ may redeliver an event (same ``event_id``, identical row) and may deliver
 events late and out of order. Every job here is a Structured Streaming query
 with a checkpoint folder, so a stopped job restarts where it left off.
 
-Jobs that count events first drop redelivered copies with streaming
-deduplication on ``event_id`` (state kept in the state store) and then log
-per-batch partial counts (see ``changelog``). Jobs that track the state of an
-edge keep, per edge, the greatest decision ``(event_time, is_remove)``: a
+Results are stored tables with one row per key, which every micro-batch updates
+(see ``sources.stored``). Jobs that count events first drop redelivered copies with
+streaming deduplication on ``event_id`` (state kept in the state store). Jobs that
+track the state of an edge keep, per edge, the greatest decision ``(event_time, is_remove)``: a
 later event wins and at equal times a removal wins, so arrival order,
 lateness and redelivery cannot change the outcome.
 """
@@ -20,9 +20,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.operators.graph import mutual_friend_counts
+from socialframe.operators.graph import common_friends
+from socialframe.session import SavedTable
 from socialframe.sources.events import FRIEND_EVENTS_SCHEMA
-from socialframe.streaming.changelog import read_log, run_available, sum_partials, utc_day, write_batch
+from socialframe.sources.stored import COMPACT_EVERY, StoredTable
+from socialframe.streaming.runs import run_available, run_updates, utc_day
 
 LATE_AFTER_MICROS = 3_600 * 1_000_000
 
@@ -65,87 +67,150 @@ def read_dedup_events(spark: SparkSession, table: str) -> DataFrame:
 
 # Current edges
 
-EDGE_LOG_SCHEMA = "user_id bigint, friend_id bigint, d struct<event_time: timestamp, is_remove: boolean>"
-
-
-def track_edges(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
-    """Log, per batch, the greatest decision of every edge the batch touches."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("user_id", "friend_id").agg(F.max(_decision()).alias("d")), batch_id, table)
-
-    run_available(event_stream(spark, source), handle, checkpoint)
+# Removed edges stay as rows, so that an event that arrives late cannot bring them back.
+EDGES = StoredTable("user_id bigint, friend_id bigint, d struct<event_time: timestamp, is_remove: boolean>",
+                    ("user_id", "friend_id"), {"d": "max"})
 
 
 def edge_decisions(events: DataFrame) -> DataFrame:
-    """Deciding event of every edge named in a bounded feed: ``user_id, friend_id, d``."""
+    """Deciding event of every edge named in the events: ``user_id, friend_id, d``."""
     return events.groupBy("user_id", "friend_id").agg(F.max(_decision()).alias("d"))
 
 
-def current_edges_from_decisions(decisions: DataFrame) -> DataFrame:
-    merged = decisions.groupBy("user_id", "friend_id").agg(F.max("d").alias("d"))
-    return (merged.where(~F.col("d.is_remove"))
-            .select("user_id", "friend_id", F.col("d.event_time").alias("since")))
+def track_edges(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
+    """Keep the deciding event of every edge up to date."""
+    run_updates(event_stream(spark, source), EDGES, edge_decisions, table, checkpoint)
+
+
+def _present(edges: DataFrame) -> DataFrame:
+    return edges.where(~F.col("d.is_remove"))
 
 
 def read_current_edges(spark: SparkSession, table: str) -> DataFrame:
     """Edges whose deciding event is an add: ``user_id, friend_id, since``."""
-    return current_edges_from_decisions(read_log(spark, table, EDGE_LOG_SCHEMA))
+    return _present(EDGES.read(spark, table)).select("user_id", "friend_id", F.col("d.event_time").alias("since"))
 
 
 def lists_from_edges(edges: DataFrame) -> DataFrame:
-    """Friend lists (``user_id, friends``) of the users that have at least one edge."""
+    """Friend lists (``user_id, friends``) of the users that have a row; a null friend adds nothing."""
     return (edges.groupBy("user_id")
             .agg(F.array_sort(F.collect_list("friend_id")).alias("friends")))
 
 
-def read_mutual_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Common-friend counts of reciprocal pairs over the current edges."""
-    return mutual_friend_counts(lists_from_edges(read_current_edges(spark, table)))
+# Adjacency table
+
+def store_friend_lists(lists: DataFrame, table: str) -> None:
+    """Start an adjacency table from a snapshot that is older than every event.
+
+    Each list gives its edges and one row without a friend, which keeps its owner when the list empties.
+    """
+    friends = F.explode(F.array_append("friends", F.lit(None).cast("bigint")))
+    older = F.struct(F.lit(None).cast("timestamp").alias("event_time"), F.lit(False).alias("is_remove"))
+    EDGES.upsert(lists.select("user_id", friends.alias("friend_id"), older.alias("d")), table)
+
+
+def apply_events(events: DataFrame, table: str) -> None:
+    """Merge change events into an adjacency table. Applying the same events again changes nothing."""
+    EDGES.upsert(edge_decisions(events), table)
+    EDGES.compact(events.sparkSession, table)
+
+
+def read_friend_table(spark: SparkSession, table: str) -> DataFrame:
+    """The friend lists of an adjacency table: ``user_id, friends``, ``[]`` for owners of an emptied list."""
+    return lists_from_edges(_present(EDGES.read(spark, table)))
 
 
-def apply_events(snapshot_lists: DataFrame, events: DataFrame) -> DataFrame:
-    """Friend lists after applying the feed to an older snapshot: ``user_id, friends``.
+# Common-friend counts
 
-    Edges named in the feed take the state of their deciding event; other
-    snapshot edges stay. Owners of a snapshot list keep a row even if it
-    empties. Applying the same feed again gives the same lists.
+# The count is null once the two no longer list each other.
+PAIR_COUNTS = StoredTable("user_a bigint, user_b bigint, latest struct<batch: bigint, n_mutual: bigint>",
+                          ("user_a", "user_b"), {"latest": "max"})
+
+
+def _changed_edges(before: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Edges that a batch adds or removes: ``user_id, friend_id, is_remove``."""
+    known = before.select("user_id", "friend_id", F.col("d").alias("known"))
+    latest = decisions.join(known, ["user_id", "friend_id"], "left").select(
+        "user_id", "friend_id", F.greatest("known", "d").alias("d"),
+        F.coalesce(~F.col("known.is_remove"), F.lit(False)).alias("was_present"))
+    return latest.where(F.col("d.is_remove") == F.col("was_present")).select(
+        "user_id", "friend_id", F.col("d.is_remove").alias("is_remove"))
+
+
+def _recount(edges: DataFrame, changed: DataFrame) -> DataFrame:
+    """Counts of the reciprocal pairs in which a list changed, null for pairs that a removal ended."""
+    ordered = (F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b"))
+    users = changed.select("user_id").distinct()
+    returned = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
+    pairs = (edges.where("user_id <> friend_id").join(users, "user_id", "left_semi")
+             .join(returned, ["user_id", "friend_id"], "left_semi").select(*ordered).distinct())
+    named = pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
+    lists = lists_from_edges(edges.join(named, "user_id", "left_semi"))
+    counts = common_friends(pairs, lists).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n"))
+    ended = changed.where("is_remove AND user_id <> friend_id").select(*ordered).distinct()
+    return (pairs.join(counts, ["user_a", "user_b"], "left")
+            .select("user_a", "user_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_mutual"))
+            .unionByName(ended.join(pairs, ["user_a", "user_b"], "left_anti")
+                         .withColumn("n_mutual", F.lit(None).cast("bigint"))))
+
+
+def track_mutual_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Keep the common-friend counts of reciprocal pairs up to date.
+
+    A batch recounts only pairs in which a user's list changed. ``table`` holds
+    the edges and the counts. A replayed batch compares with the edges as they
+    were before it, so it writes the same counts again.
     """
-    decisions = edge_decisions(events)
-    snapshot = snapshot_lists.select("user_id", F.explode("friends").alias("friend_id"))
-    kept = snapshot.join(decisions.select("user_id", "friend_id"), ["user_id", "friend_id"], "left_anti")
-    added = decisions.where(~F.col("d.is_remove")).select("user_id", "friend_id")
-    present = kept.unionByName(added)
-    owners = snapshot_lists.select("user_id").unionByName(present.select("user_id")).distinct()
-    return (owners.join(lists_from_edges(present), "user_id", "left")
-            .select("user_id", F.coalesce("friends", F.array().cast("array<bigint>")).alias("friends")))
+    edges, counts = f"{table}/edges", f"{table}/counts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        EDGES.upsert(edge_decisions(batch), edges, batch_id)
+        before = EDGES.read(spark, edges, up_to=batch_id - 1)
+        decisions = spark.read.schema(EDGES.schema).parquet(f"{edges}/batch-{batch_id:012d}")
+        changed = SavedTable(_changed_edges(before, decisions), "changed-edges")
+        present = _present(EDGES.read(spark, edges, up_to=batch_id)).select("user_id", "friend_id")
+        latest = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), "n_mutual").alias("latest")
+        PAIR_COUNTS.upsert(_recount(present, changed.df).select("user_a", "user_b", latest), counts, batch_id)
+        changed.remove()
+        EDGES.compact(spark, edges, COMPACT_EVERY)
+        PAIR_COUNTS.compact(spark, counts, COMPACT_EVERY)
+
+    run_available(event_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+
+
+def read_mutual_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Common-friend counts of reciprocal pairs over the current edges: ``user_a, user_b, n_mutual``."""
+    return (PAIR_COUNTS.read(spark, f"{table}/counts").where("latest.n_mutual IS NOT NULL")
+            .select("user_a", "user_b", "latest.n_mutual"))
 
 
 # Counters over deduplicated events
 
-DAILY_LOG_SCHEMA = "day date, n_add bigint, n_remove bigint"
-LATE_LOG_SCHEMA = "day date, n_late bigint, max_delay_seconds bigint"
-USER_LOG_SCHEMA = "user_id bigint, n_add bigint, n_remove bigint, last_change timestamp"
+DAILY_CHANGES = StoredTable("day date, n_add bigint, n_remove bigint", ("day",), {"n_add": "sum", "n_remove": "sum"})
+LATE_EVENTS = StoredTable("day date, n_late bigint, max_delay_seconds bigint", ("day",),
+                          {"n_late": "sum", "max_delay_seconds": "max"})
+USER_CHANGES = StoredTable("user_id bigint, n_add bigint, n_remove bigint, last_change timestamp", ("user_id",),
+                           {"n_add": "sum", "n_remove": "sum", "last_change": "max"})
 
 
 def _count_action(action: str) -> F.Column:
     return F.count(F.when(F.col("action") == action, F.lit(1))).cast("bigint")
 
 
-def _run_deduplicated(spark: SparkSession, source: str, checkpoint: str, table: str, partial) -> None:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial(batch), batch_id, table)
-
-    run_available(event_stream(spark, source).dropDuplicates(["event_id"]), handle, checkpoint)
+def _run_deduplicated(spark: SparkSession, source: str, checkpoint: str, table: str, stored: StoredTable,
+                      partial) -> None:
+    run_updates(event_stream(spark, source).dropDuplicates(["event_id"]), stored, partial, table, checkpoint)
 
 
 def count_daily_changes(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
     """Per UTC day of event time, adds and removes; late events count in their own day."""
-    _run_deduplicated(spark, source, checkpoint, table, lambda b: b.groupBy(utc_day("event_time").alias("day"))
+    _run_deduplicated(spark, source, checkpoint, table, DAILY_CHANGES, lambda b: b.groupBy(utc_day("event_time").alias("day"))
                       .agg(_count_action("add").alias("n_add"), _count_action("remove").alias("n_remove")))
 
 
 def read_daily_changes(spark: SparkSession, table: str) -> DataFrame:
-    return sum_partials(read_log(spark, table, DAILY_LOG_SCHEMA), ["day"], sums=["n_add", "n_remove"])
+    return DAILY_CHANGES.read(spark, table)
 
 
 def _delay_micros() -> F.Column:
@@ -160,24 +225,22 @@ def count_late_events(spark: SparkSession, source: str, table: str, checkpoint:
         return late.groupBy("day").agg(F.count(F.lit(1)).alias("n_late"),
                                        F.floor(F.max("us") / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"))
 
-    _run_deduplicated(spark, source, checkpoint, table, partial)
+    _run_deduplicated(spark, source, checkpoint, table, LATE_EVENTS, partial)
 
 
 def read_late_events(spark: SparkSession, table: str) -> DataFrame:
-    return sum_partials(read_log(spark, table, LATE_LOG_SCHEMA), ["day"], sums=["n_late"],
-                        maxes=["max_delay_seconds"])
+    return LATE_EVENTS.read(spark, table)
 
 
 def count_user_changes(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
     """Per user, adds, removes and the time of the latest change."""
-    _run_deduplicated(spark, source, checkpoint, table, lambda b: b.groupBy("user_id").agg(
+    _run_deduplicated(spark, source, checkpoint, table, USER_CHANGES, lambda b: b.groupBy("user_id").agg(
         _count_action("add").alias("n_add"), _count_action("remove").alias("n_remove"),
         F.max("event_time").alias("last_change")))
 
 
 def read_user_changes(spark: SparkSession, table: str) -> DataFrame:
-    return sum_partials(read_log(spark, table, USER_LOG_SCHEMA), ["user_id"], sums=["n_add", "n_remove"],
-                        maxes=["last_change"])
+    return USER_CHANGES.read(spark, table)
 
 
 # Watermarked hourly adds

@@ -3,8 +3,8 @@
 A line whose exact text was seen before anywhere in the stream is ignored.
 The stream keeps the SHA-256 digest of each distinct text in its state store
 rather than the text itself, which keeps the state a fixed 32 bytes per
-line. Each batch logs partial sums (see ``changelog``); unusable lines go to
-a quarantine log with a reason.
+line. Each batch updates a stored table with one row per key (see
+``sources.stored``); unusable lines go to a quarantine log with a reason.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialframe.functions.text import category_pieces, split_parts
-from socialframe.sources.reviews import parse_review_lines
-from socialframe.streaming.changelog import read_log, run_available, sum_partials, write_batch
+from socialframe.sources.reviews import QUARANTINE, parse_review_lines, review_lines_rejects, usable_reviews
+from socialframe.sources.stored import COMPACT_EVERY, StoredTable
 from socialframe.streaming.feed import parquet_stream
+from socialframe.streaming.runs import run_available, run_updates
 
 LINES_SCHEMA = "line_no bigint, value string"
-REVIEW_TOTALS_SCHEMA = "business_id string, sum_stars double, n_reviews bigint"
-CATEGORY_LOG_SCHEMA = "category string, n bigint"
-QUARANTINE_SCHEMA = "line_no bigint, value string, reason string"
+REVIEW_TOTALS = StoredTable("business_id string, sum_stars double, n_reviews bigint", ("business_id",),
+                            {"sum_stars": "sum", "n_reviews": "sum"})
+CATEGORY_COUNTS = StoredTable("category string, n bigint", ("category",), {"n": "sum"})
 
 
 def distinct_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,38 +34,38 @@ def average_reviews(spark: SparkSession, source: str, table: str, quarantine: st
                     max_files_per_trigger: int | None = None) -> None:
     """Keep per-business rating totals up to date as review lines arrive."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_review_lines(batch)
-        good = parsed.where((F.col("n_parts") >= 4) & F.col("stars").isNotNull())
-        write_batch(good.groupBy("business_id").agg(F.sum("stars").alias("sum_stars"),
-                                                   F.count(F.lit(1)).alias("n_reviews")), batch_id, table)
-        reason = F.when(F.col("n_parts") < 4, F.lit("field_count")).otherwise(F.lit("bad_stars"))
-        bad = parsed.where((F.col("n_parts") < 4) | F.col("stars").isNull())
-        write_batch(bad.select("line_no", "value", reason.alias("reason")), batch_id, quarantine)
+        # Two tables are written from the batch, whose deduplication should run once.
+        batch.persist()
+        totals = usable_reviews(parse_review_lines(batch)).groupBy("business_id").agg(
+            F.sum("stars").alias("sum_stars"), F.count(F.lit(1)).alias("n_reviews"))
+        REVIEW_TOTALS.upsert(totals, table, batch_id)
+        QUARANTINE.upsert(review_lines_rejects(batch), quarantine, batch_id)
+        batch.unpersist()
+        REVIEW_TOTALS.compact(spark, table, COMPACT_EVERY)
 
     run_available(distinct_line_stream(spark, source, max_files_per_trigger), handle, checkpoint)
 
 
 def read_review_averages(spark: SparkSession, table: str) -> DataFrame:
-    """``business_id, avg_stars, n_reviews`` from the logged totals."""
-    totals = sum_partials(read_log(spark, table, REVIEW_TOTALS_SCHEMA), ["business_id"],
-                          sums=["sum_stars", "n_reviews"])
+    """``business_id, avg_stars, n_reviews`` from the stored totals."""
+    totals = REVIEW_TOTALS.read(spark, table)
     return totals.select("business_id", (F.col("sum_stars") / F.col("n_reviews")).alias("avg_stars"), "n_reviews")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return read_log(spark, quarantine, QUARANTINE_SCHEMA).drop("_batch")
+    return QUARANTINE.read(spark, quarantine)
 
 
 def count_categories(spark: SparkSession, source: str, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Keep category occurrence counts up to date as business lines arrive."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame) -> DataFrame:
         parts = batch.select(split_parts("value", "::").alias("p")).where(F.size("p") >= 3)
         pieces = parts.select(F.explode(category_pieces(F.get("p", 2))).alias("category"))
-        write_batch(pieces.groupBy("category").agg(F.count(F.lit(1)).alias("n")), batch_id, table)
+        return pieces.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
 
-    run_available(distinct_line_stream(spark, source, max_files_per_trigger), handle, checkpoint)
+    run_updates(distinct_line_stream(spark, source, max_files_per_trigger), CATEGORY_COUNTS, count, table, checkpoint)
 
 
 def read_category_counts(spark: SparkSession, table: str) -> DataFrame:
-    return sum_partials(read_log(spark, table, CATEGORY_LOG_SCHEMA), ["category"], sums=["n"])
+    return CATEGORY_COUNTS.read(spark, table)

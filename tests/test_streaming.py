@@ -7,6 +7,7 @@ repeating rows of the first, and restart it from its checkpoint in between.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from helpers import duckdb_bag, duckdb_connection, first_difference, spark_bag
 from socialframe.plans import queries as q
+from socialframe.sources.reviews import merge_reviews, read_review_table
+from socialframe.sources.stored import StoredTable
 from socialframe.streaming import feed, feed_sql
 from socialframe.streaming import lines as line_streams
 
@@ -90,3 +93,53 @@ def test_review_averages_survive_restart(spark, data_root):
     assert got == want
     rejects = line_streams.read_quarantine(spark, f"{work}/rejects")
     assert rejects.count() == rejects.select("value").distinct().count() > 0
+
+
+def test_mutual_counts_follow_edges_over_batches(spark, tmp_path):
+    """Made-up feed: pairs appear, gain and lose common friends, end, and come back by a late event."""
+    at = lambda hour: dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc)
+    batches = [
+        [(1, 2, "add", 1), (2, 1, "add", 1), (1, 3, "add", 1), (2, 3, "add", 1), (1, 1, "add", 1)],
+        [(3, 1, "add", 2), (3, 2, "add", 2), (2, 3, "remove", 5)],
+        [(2, 3, "add", 4), (2, 1, "remove", 3), (9, 8, "add", 1)],
+        [(2, 1, "add", 6), (1, 3, "remove", 6), (2, 3, "add", 7)]]
+    inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    friends: dict[tuple[int, int], tuple[int, bool]] = {}
+    for k, batch in enumerate(batches):
+        rows = [(10 * k + i, a, b, action, at(hour), at(hour)) for i, (a, b, action, hour) in enumerate(batch)]
+        spark.createDataFrame(rows, feed.FRIEND_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        feed.track_mutual_counts(spark, inbox, table, checkpoint)
+        for a, b, action, hour in batch:
+            friends[a, b] = max(friends.get((a, b), (0, False)), (hour, action == "remove"))
+        listed = {edge for edge, (_, removed) in friends.items() if not removed}
+        lists = {a: {y for x, y in listed if x == a} for a, _ in listed}
+        want = {(a, b, len(lists[a] & lists[b])) for a, b in listed if a < b and (b, a) in listed}
+        assert {tuple(r) for r in feed.read_mutual_counts(spark, table).collect()} == want
+
+
+def test_stored_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    stored = StoredTable("k bigint, n bigint", ("k",), {"n": "sum"})
+    for batch in range(3):
+        stored.upsert(spark.createDataFrame([(1, batch), (batch, 1)], stored.schema), table, batch)
+    stored.upsert(spark.createDataFrame([(1, 2), (2, 1)], stored.schema), table, 2)
+    want = {(0, 1), (1, 4), (2, 1)}
+    assert {tuple(r) for r in stored.read(spark, table).collect()} == want
+    stored.compact(spark, table)
+    assert {tuple(r) for r in stored.read(spark, table).collect()} == want
+    assert {tuple(r) for r in stored.read(spark, table, up_to=0).collect()} == {(0, 1), (1, 0)}
+    assert len(list((tmp_path / "totals").glob("base-*"))) == 1
+
+
+def test_merging_the_same_input_twice_changes_nothing(spark, data_root, tmp_path):
+    lines = spark.read.parquet(str(data_root / "odd" / "review_lines.parquet"))
+    events = spark.read.parquet(str(data_root / "odd" / "friend_events.parquet"))
+    lists = q.read_friend_lists(spark, str(data_root / "odd"))
+    reviews, rejects, adjacency = (str(tmp_path / name) for name in ("reviews", "rejects", "adjacency"))
+    feed.store_friend_lists(lists, adjacency)
+    seen = []
+    for _ in range(2):
+        merge_reviews(lines, reviews, rejects)
+        feed.apply_events(events, adjacency)
+        seen.append((spark_bag(read_review_table(spark, reviews)), spark_bag(feed.read_friend_table(spark, adjacency))))
+    assert seen[0] == seen[1] and all(seen[0])
