@@ -233,3 +233,54 @@ def review_sample_per_business(reviews: DataFrame, n: int = 5, seed: int = 0) ->
     w = Window.partitionBy("business_id").orderBy("_key", "review_id", "reviewer_id", "stars")
     return (reviews.withColumn("_key", key).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= n).select("review_id", "reviewer_id", "business_id", "stars"))
+
+
+def reviewer_similarity(reviews: DataFrame, min_common: int = 3, max_gap: float = 0.5) -> DataFrame:
+    """Reviewers who rate alike: ``reviewer_a < reviewer_b, n_common, mean_gap``.
+
+    A pair needs ``min_common`` businesses in common, over which their mean
+    ratings differ by ``max_gap`` on average at most. Such a pair also shares a
+    business outside the ``min_common - 1`` most reviewed ones of either list,
+    so only the others are paired up, and reviewers of a very popular business
+    never meet there. What candidates really have in common is then counted in full.
+    """
+    ratings = reviews.groupBy("reviewer_id", "business_id").agg(F.avg("stars").alias("rating"))
+    reach = ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviewers"))
+    by_reach = Window.partitionBy("reviewer_id").orderBy(F.desc("n_reviewers"), "business_id")
+    rarer = (ratings.join(reach.where("n_reviewers > 1"), "business_id")
+             .withColumn("place", F.row_number().over(by_reach)).where(F.col("place") >= min_common)
+             .select("reviewer_id", "business_id"))
+    a, b = (rarer.select(F.col("reviewer_id").alias(name), "business_id") for name in ("reviewer_a", "reviewer_b"))
+    candidates = a.join(b, "business_id").where("reviewer_a < reviewer_b").select("reviewer_a", "reviewer_b").distinct()
+    ra, rb = (ratings.select(F.col("reviewer_id").alias(f"reviewer_{x}"), "business_id", F.col("rating").alias(x))
+              for x in "ab")
+    return (candidates.join(ra, "reviewer_a").join(rb, ["reviewer_b", "business_id"])
+            .groupBy("reviewer_a", "reviewer_b")
+            .agg(F.count(F.lit(1)).alias("n_common"), F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_gap"))
+            .where((F.col("n_common") >= min_common) & (F.col("mean_gap") <= max_gap + 1e-9)))
+
+
+def business_recommendations(reviews: DataFrame, k: int = 10, n_related: int = 20, liked: float = 4.0) -> DataFrame:
+    """Businesses for each reviewer to try: ``reviewer_id, business_id, n_links, similarity, rank``.
+
+    Two businesses are as similar as the share of the reviewers liking either
+    who like both. A reviewer is offered what is among the ``n_related`` most
+    similar ones of a business they like and what they have not reviewed; ``n_links``
+    counts the businesses that lead there. The limits per business and per
+    reviewer run before their shuffles.
+    """
+    likes = reviews.where(F.col("stars") >= liked).select("reviewer_id", "business_id").distinct()
+    fans = likes.groupBy("business_id").agg(F.count(F.lit(1)).alias("fans"))
+    both = (likes.join(likes.select("reviewer_id", F.col("business_id").alias("related_id")), "reviewer_id")
+            .where("business_id <> related_id").groupBy("business_id", "related_id").agg(F.count(F.lit(1)).alias("both")))
+    similarity = F.col("both") / (F.col("fans") + F.col("related_fans") - F.col("both"))
+    nearest = Window.partitionBy("business_id").orderBy(F.desc("similarity"), "related_id")
+    related = (both.join(fans, "business_id")
+               .join(fans.select(F.col("business_id").alias("related_id"), F.col("fans").alias("related_fans")), "related_id")
+               .select("business_id", "related_id", similarity.alias("similarity"))
+               .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= n_related))
+    offers = (likes.join(related, "business_id").groupBy("reviewer_id", F.col("related_id").alias("business_id"))
+              .agg(F.count(F.lit(1)).alias("n_links"), F.max("similarity").alias("similarity"))
+              .join(reviews.select("reviewer_id", "business_id").distinct(), ["reviewer_id", "business_id"], "left_anti"))
+    best = Window.partitionBy("reviewer_id").orderBy(F.desc("n_links"), F.desc("similarity"), "business_id")
+    return offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -118,3 +118,30 @@ rb AS (SELECT DISTINCT reviewer_id, business_id FROM reviews)
 SELECT x.business_id AS business_a, y.business_id AS business_b, count(*) AS n_common
 FROM rb x JOIN rb y ON x.reviewer_id = y.reviewer_id AND x.business_id < y.business_id
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+REVIEWER_SIMILARITY_SQL = f"""{_R}
+rated AS (SELECT reviewer_id, business_id, avg(stars) AS rating FROM reviews GROUP BY ALL)
+SELECT a.reviewer_id AS reviewer_a, b.reviewer_id AS reviewer_b, count(*) AS n_common,
+       avg(abs(a.rating - b.rating)) AS mean_gap
+FROM rated a JOIN rated b ON a.business_id = b.business_id AND a.reviewer_id < b.reviewer_id
+GROUP BY ALL HAVING count(*) >= 3 AND avg(abs(a.rating - b.rating)) <= 0.5 + 1e-9"""
+
+BUSINESS_RECOMMENDATIONS_SQL = f"""{_R}
+likes AS (SELECT DISTINCT reviewer_id, business_id FROM reviews WHERE stars >= 4),
+fans AS (SELECT business_id, list(reviewer_id) AS who FROM likes GROUP BY business_id),
+alike AS (
+  SELECT a.business_id, b.business_id AS related_id, len(list_intersect(a.who, b.who)) AS n_both,
+         n_both / (len(a.who) + len(b.who) - n_both) AS similarity
+  FROM (SELECT DISTINCT x.business_id AS p, y.business_id AS q FROM likes x JOIN likes y USING (reviewer_id)
+        WHERE x.business_id <> y.business_id)
+  JOIN fans a ON a.business_id = p JOIN fans b ON b.business_id = q),
+related AS (
+  SELECT * FROM alike
+  QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, related_id) <= 20),
+offers AS (
+  SELECT l.reviewer_id, r.related_id AS business_id, count(*) AS n_links, max(r.similarity) AS similarity
+  FROM likes l JOIN related r ON r.business_id = l.business_id
+  WHERE (l.reviewer_id, r.related_id) NOT IN (SELECT (reviewer_id, business_id) FROM reviews)
+  GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY reviewer_id ORDER BY n_links DESC, similarity DESC, business_id) AS rank
+FROM offers QUALIFY rank <= 10"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialframe.operators.graph import common_friends, friend_edges, lists_of_requested, reciprocal_pairs
+from socialframe.operators.graph import canonical_friend_pairs, common_friends, friend_edges, lists_of_requested, reciprocal_pairs
 from socialframe.sources.pairs import requested_pairs
 
 
@@ -124,3 +124,16 @@ def age_gap_of_friends(lists: DataFrame, profiles: DataFrame) -> DataFrame:
              .join(born.select(F.col("user_id").alias("user_b"), F.col("y").alias("y_b")), "user_b"))
     return (pairs.groupBy(F.abs(F.col("y_a") - F.col("y_b")).cast("bigint").alias("year_gap"))
             .agg(F.count(F.lit(1)).alias("n_pairs")))
+
+
+def state_friend_flows(lists: DataFrame, states: DataFrame) -> DataFrame:
+    """Friendships between users of each two states: ``state_a <= state_b, n_friendships, n_mutual``.
+
+    A pair of users counts once, however many of the two list the other;
+    ``n_mutual`` counts those who both do. Users without a state have ``''``.
+    """
+    state = lambda user, name: states.select(F.col("user_id").alias(user), F.col("state").alias(name))
+    pairs = (canonical_friend_pairs(lists).join(state("user_a", "s"), "user_a", "left")
+             .join(state("user_b", "t"), "user_b", "left").na.fill("", ["s", "t"]))
+    return (pairs.groupBy(F.least("s", "t").alias("state_a"), F.greatest("s", "t").alias("state_b"))
+            .agg(F.count(F.lit(1)).alias("n_friendships"), F.count_if("reciprocal").alias("n_mutual")))

@@ -70,3 +70,16 @@ SELECT CAST(abs(year(pa.birth_date) - year(pb.birth_date)) AS BIGINT) AS year_ga
 FROM mutual m JOIN profiles pa ON pa.user_id = m.a JOIN profiles pb ON pb.user_id = m.b
 WHERE pa.birth_date IS NOT NULL AND pb.birth_date IS NOT NULL
 GROUP BY 1"""
+
+STATE_FRIEND_FLOWS_SQL = f"""{_W}
+states AS (
+  SELECT v.user_id, trim(string_split(v.value, ',')[6]) AS state FROM profile_valid v
+  QUALIFY row_number() OVER (PARTITION BY v.user_id ORDER BY v.line_no DESC) = 1),
+pairs AS (
+  SELECT least(src, dst) AS a, greatest(src, dst) AS b, count(*) AS n FROM edges WHERE src <> dst GROUP BY ALL),
+placed AS (
+  SELECT coalesce(x.state, '') AS s, coalesce(y.state, '') AS t, n
+  FROM pairs LEFT JOIN states x ON x.user_id = a LEFT JOIN states y ON y.user_id = b)
+SELECT least(s, t) AS state_a, greatest(s, t) AS state_b, count(*) AS n_friendships,
+       count(*) FILTER (WHERE n = 2) AS n_mutual
+FROM placed GROUP BY ALL"""

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from socialframe.operators import business as biz
 from socialframe.operators import graph
 from socialframe.operators import profiles as prof
+from socialframe.operators.ranking import positions_within
 from socialframe.sources.business import business_lines_rejects, read_businesses
 from socialframe.sources.events import read_pair_requests
 from socialframe.sources.friends import friend_lines_rejects, read_friend_lists
 from socialframe.sources.lines import read_lines
-from socialframe.sources.pairs import read_pair_lists
+from socialframe.sources.pairs import pair_lines_rejects, read_pair_lists
 from socialframe.sources.profiles import profile_lines_rejects, read_profiles
-from socialframe.sources.reviews import read_reviews, review_lines_rejects
-from socialframe.sources.writers import write_keyed_text, write_tsv
+from socialframe.sources.reviews import merge_reviews, read_review_table, read_reviews, review_lines_rejects
+from socialframe.sources.writers import keyed_text_lines, write_keyed_text, write_tsv
 
 PAIR_KEY = ["user_a", "user_b"]
 
@@ -136,3 +137,51 @@ def top_categories_job(spark: SparkSession, business_lines: str, output: str, k:
     result = biz.top_categories(read_businesses(read_lines(spark, business_lines)), k)
     write_tsv(result, output)
     return result
+
+
+def review_upsert_job(spark: SparkSession, review_lines: str, table: str, quarantine: str) -> DataFrame:
+    """Merge review lines into a stored review table, where later lines win, and quarantine unusable ones."""
+    merge_reviews(read_lines(spark, review_lines), table, quarantine)
+    return read_review_table(spark, table)
+
+
+def load_files_job(spark: SparkSession, friend_lines: str, profile_lines: str, business_lines: str,
+                   review_lines: str, mutual_lines: str, output: str) -> DataFrame:
+    """Load all text files into typed tables under ``output`` and count their lines by ``file, reason``.
+
+    Lines with a reason are also saved unchanged in the table ``quarantine``; the
+    reason is ``''`` for lines without one. A rerun replaces earlier tables.
+    """
+    files = {
+        "friend_lines": (friend_lines, "friend_lists", read_friend_lists, friend_lines_rejects),
+        "profile_lines": (profile_lines, "profiles", read_profiles, profile_lines_rejects),
+        "business_lines": (business_lines, "businesses", read_businesses, business_lines_rejects),
+        "review_lines": (review_lines, "reviews", read_reviews, review_lines_rejects),
+        "mutual_lines": (mutual_lines, "pair_lists", read_pair_lists, pair_lines_rejects)}
+    rejects, totals = [], []
+    for file, (path, table, read, find_rejects) in files.items():
+        lines = read_lines(spark, path)
+        read(lines).write.mode("overwrite").parquet(f"{output}/{table}")
+        rejects.append(find_rejects(lines).select(F.lit(file).alias("file"), "line_no", "value", "reason"))
+        totals.append(lines.agg(F.count(F.lit(1)).alias("n")).select(F.lit(file).alias("file"), F.lit("").alias("reason"), "n"))
+    reduce(DataFrame.unionByName, rejects).write.mode("overwrite").parquet(f"{output}/quarantine")
+    found = (spark.read.parquet(f"{output}/quarantine").groupBy("file", "reason").agg(F.count(F.lit(1)).alias("n")))
+    # Lines without a reason are those that the quarantine table leaves over.
+    counts = reduce(DataFrame.unionByName, [*totals, found, found.select("file", F.lit("").alias("reason"), (-F.col("n")).alias("n"))])
+    return counts.groupBy("file", "reason").agg(F.sum("n").alias("n_lines")).where("n_lines > 0")
+
+
+def export_friend_lists_job(spark: SparkSession, friend_lines: str, output: str) -> DataFrame:
+    """Save the cleaned friend lists as ``user_id<TAB>id,id,...`` lines, sorted by the text of the id over all files.
+
+    Returns ``position, user_id, line``, positions counted from 0 in that order.
+    """
+    lists = read_friend_lists(read_lines(spark, friend_lines))
+    texts = lists.select("user_id", F.col("user_id").cast("string").alias("key"), F.lit(0).alias("file_set"))
+    places = positions_within(texts, "file_set", "key").select(
+        F.col("key").cast("bigint").alias("user_id"), (F.col("rn") - 1).cast("bigint").alias("position"))
+    lines = keyed_text_lines(lists, ["user_id"], "friends").withColumnRenamed("value", "line").select(
+        F.substring_index("line", "\t", 1).cast("bigint").alias("user_id"), "line")
+    result = lines.join(places, "user_id").select("position", "user_id", "line")
+    result.orderBy("position").select("line").write.mode("overwrite").text(output)
+    return result

@@ -16,6 +16,7 @@ from socialframe.operators import graph
 from socialframe.operators import models
 from socialframe.operators import profiles as prof
 from socialframe.operators import recommend
+from socialframe.plans import jobs
 from socialframe.plans import tables as t
 from socialframe.sources import business as business_src
 from socialframe.sources import friends as friends_src
@@ -73,6 +74,15 @@ def read_pair_lists(spark: SparkSession, folder: str) -> DataFrame:
     return t.pair_lists(spark, folder)
 
 
+def load_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("friend_lines", "profile_lines", "business_lines", "review_lines", "mutual_lines")
+    return jobs.load_files_job(spark, *(t.table_path(folder, name) for name in names), scratch_path(spark, "loaded"))
+
+
+def export_friend_lists_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_friend_lists_job(spark, t.table_path(folder, "friend_lines"), scratch_path(spark, "adjacency-text"))
+
+
 # Friendship graph
 
 def friend_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +188,11 @@ def friend_locality(spark: SparkSession, folder: str) -> DataFrame:
     return prof.friend_locality(t.friend_lists(spark, folder), t.locations(spark, folder))
 
 
+def state_friend_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.state_friend_flows(t.friend_lists(spark, folder),
+                                   profiles_src.profile_states(t.lines(spark, folder, "profile_lines")))
+
+
 def age_gap_of_friends(spark: SparkSession, folder: str) -> DataFrame:
     return prof.age_gap_of_friends(t.friend_lists(spark, folder), t.profiles(spark, folder))
 
@@ -269,6 +284,14 @@ def co_reviewed_businesses(spark: SparkSession, folder: str) -> DataFrame:
     return biz.co_reviewed_businesses(t.reviews(spark, folder))
 
 
+def reviewer_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return biz.reviewer_similarity(t.reviews(spark, folder))
+
+
+def business_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return biz.business_recommendations(t.reviews(spark, folder))
+
+
 def review_sample_per_business(spark: SparkSession, folder: str) -> DataFrame:
     return biz.review_sample_per_business(t.reviews(spark, folder))
 

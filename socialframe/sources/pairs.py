@@ -28,6 +28,14 @@ def read_pair_lists(lines: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("id")).alias("mutual")))
 
 
+def pair_lines_rejects(lines: DataFrame) -> DataFrame:
+    """Quarantine: ``no_tab``, or ``bad_pair`` where the text before the tab is not two integer ids."""
+    key = F.split(before_first("value", "\t"), ",", -1)
+    good = (F.size(key) == 2) & parse_bigint(F.get(key, 0)).isNotNull() & parse_bigint(F.get(key, 1)).isNotNull()
+    reason = F.when(F.instr("value", "\t") == 0, F.lit("no_tab")).when(~good, F.lit("bad_pair"))
+    return lines.select("line_no", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def requested_pairs(requests: DataFrame) -> DataFrame:
     """Distinct requested pairs in the order requested; requests with a NULL id are ignored."""
     return (requests.where(F.col("user_a").isNotNull() & F.col("user_b").isNotNull())

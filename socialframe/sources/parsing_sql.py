@@ -127,3 +127,19 @@ FROM (SELECT line_no, p[1] AS review_id, p[2] AS reviewer_id, p[3] AS business_i
 QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY line_no DESC) = 1"""
 
 READ_PAIR_LISTS_SQL = f"WITH {PAIR_LISTS_CTES} SELECT user_a, user_b, mutual FROM pair_lists"
+
+_REASONS = {"friend_lines": FRIEND_LINES_REJECTS_SQL, "profile_lines": PROFILE_LINES_REJECTS_SQL,
+            "business_lines": BUSINESS_LINES_REJECTS_SQL, "review_lines": REVIEW_LINES_REJECTS_SQL,
+            "mutual_lines": f"""
+SELECT line_no, value, CASE WHEN strpos(value, chr(9)) = 0 THEN 'no_tab' ELSE 'bad_pair' END AS reason
+FROM (SELECT *, string_split(split_part(value, chr(9), 1), ',') AS k FROM mutual_lines)
+WHERE strpos(value, chr(9)) = 0 OR len(k) <> 2 OR {_bigint("k[1]")} IS NULL OR {_bigint("k[2]")} IS NULL"""}
+
+LOADED_LINES_SQL = " UNION ALL ".join(f"""
+SELECT '{file}' AS file, coalesce(r.reason, '') AS reason, count(*) AS n_lines
+FROM {file} l LEFT JOIN ({rejects}) r ON r.line_no = l.line_no GROUP BY ALL""" for file, rejects in _REASONS.items())
+
+EXPORTED_FRIEND_LISTS_SQL = f"""WITH {FRIEND_LISTS_CTES}
+SELECT row_number() OVER (ORDER BY CAST(user_id AS VARCHAR)) - 1 AS position, user_id,
+       user_id || chr(9) || coalesce(array_to_string(friends, ','), '') AS line
+FROM friend_lists"""

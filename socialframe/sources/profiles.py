@@ -59,6 +59,13 @@ def profile_locations(lines: DataFrame) -> DataFrame:
             .select("user_id", "p.city", "p.state"))
 
 
+def profile_states(lines: DataFrame) -> DataFrame:
+    """State of each user as written, trimmed: ``user_id, state``, from the latest usable line."""
+    state = F.regexp_replace(F.get(split_fields_dropping_trailing_empty("value", ","), 5), r"^\s+|\s+$", "")
+    return (valid_profile_lines(lines).select("user_id", "line_no", state.alias("state"))
+            .groupBy("user_id").agg(F.max_by("state", "line_no").alias("state")))
+
+
 def profile_lines_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: ``field_count`` or ``bad_user_id`` for unusable lines, ``bad_date`` for usable
     lines whose birth date cannot be read (superseded versions included)."""

@@ -51,3 +51,10 @@ def test_quarantine_job_saves_rejected_lines(spark, inputs, tmp_path):
 def test_category_job_writes_tab_separated_lines(inputs, tmp_path):
     cli.main(["category_counts_job", "--input", inputs["business"], "--output", str(tmp_path / "counts")])
     assert sorted(_lines(tmp_path / "counts")) == ["Bars\t1", "Food\t2"]
+
+
+def test_exported_lists_are_sorted_over_all_files_and_read_back(spark, inputs, tmp_path):
+    out = tmp_path / "lists"
+    args = ["export_friend_lists_job", "--input", inputs["friends"], "--output", str(out)]
+    assert cli.main(args) == 0 and cli.main(args) == 0
+    assert _lines(out) == ["1\t2,3,10", "10\t1,2", "2\t1,10"]
