@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that every block element becomes one line. Text lengths
-are summed over sliding windows of lines: the sum surges where the article
-begins and dives where it ends, and the text between the two is kept. Links
-weigh nothing, and lines inside menus, forms, notices and the like are left out
-before the sums. Where a page marks its article, only lines inside it have weight.
+are summed over sliding windows of lines: the sum surges where text begins and
+dives where it ends, and all text between a surge and its dive is kept, with the
+short lines directly before it. Links weigh nothing, and lines inside menus,
+forms, notices and the like are left out before the sums. Where a page marks its
+article, only lines inside it have weight.
 """
 
 from __future__ import annotations
@@ -109,6 +110,27 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def _runs(weights: list[int]) -> Iterator[range]:
+    """The lines from every surge to the next dive, with the short lines directly before them."""
+    sums = [0, *accumulate(weights)]
+    windows = [sums[min(k + WINDOW, len(weights))] - sums[k] for k in range(len(weights))]
+    k = dive = 0
+    while k < len(weights):
+        if windows[k] <= SURGE:
+            k += 1
+            continue
+        first = k
+        # A title, a byline and a date are too short to surge.
+        while first > dive and weights[first - 1]:
+            first -= 1
+        while not weights[first]:
+            first += 1
+        while k < len(weights) and windows[k]:
+            k += 1
+        dive = k
+        yield range(first, dive)
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; an empty string where there is none."""
     lines = page_lines(page or "")
@@ -116,27 +138,12 @@ def main_text(page: str | None) -> str:
     # Inside a marked article even a short line counts as text; outside of it nothing does.
     weights = [(max(free, SURGE + 1) if inside else 0) if marked else 0 if SMALL_PRINT.match(text) else free
                for text, free, inside in lines]
-    sums = [0, *accumulate(weights)]
-    windows = [sums[min(k + WINDOW, len(lines))] - sums[k] for k in range(len(lines))]
-    best, best_weight, k = (0, 0), 0, 0
-    while k < len(lines):
-        if windows[k] <= SURGE:
-            k += 1
-            continue
-        surge = k
-        while k < len(lines) and windows[k] > 0:
-            k += 1
-        if sums[k] - sums[surge] > best_weight:
-            best, best_weight = (surge, k), sums[k] - sums[surge]
-    if not best_weight and not marked:
+    kept = [k for run in _runs(weights) for k in run]
+    if not kept and not marked:
         # A page without any surge is short throughout; all its text outside links is kept.
-        best = (0, len(lines))
-    first, last = best
-    while first < last and not weights[first]:
-        first += 1
-    while first < last and not weights[last - 1]:
-        last -= 1
-    return "\n".join(text for text, _, _ in lines[first:last])
+        texts = [k for k, weight in enumerate(weights) if weight]
+        kept = range(texts[0], texts[-1] + 1) if texts else []
+    return "\n".join(lines[k][0] for k in kept)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -249,6 +249,14 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert rows == {1: expected, 2: "Aé\nb c", 3: "", 4: "", 5: "a < b"}
 
 
+def test_main_text_keeps_every_part_of_an_article():
+    long = "A long paragraph with enough words to count as text on its own, and then a few more words."
+    links = "".join(f"<p><a href={k}>Read part {k}</a>" for k in range(4))
+    page = f"<div>{links}<h1>Title</h1><p>By A. Writer<p>1 May<p>Rome<p>{long}<p>One.{links}<h2>More</h2><p>Two.<p>{long * 2}{links}</div>"
+    assert html_text.main_text(page).split("\n") == [
+        "Title", "By A. Writer", "1 May", "Rome", long, "One.", "More", "Two.", long * 2]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     big = "".join(random.Random(1).choice("abcdefgh") for _ in range(300_000))
     pages = [(1, "u", "x" * 100), (2, "u", "x" * 100), (3, None, "short"), (4, "u\n", "short"), (5, "u", None),
