@@ -4,16 +4,14 @@ Markup is stripped so that every block element becomes one line. Text lengths
 are summed over sliding windows of lines: the sum surges where text begins and
 dives where it ends, and all text between a surge and its dive is kept, with the
 short lines directly before it. Links weigh nothing, and lines inside menus,
-forms, notices and the like are left out before the sums. Where a page marks its
-article, only lines inside it have weight.
-"""
+forms, notices and the like are left out X"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -110,8 +108,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
-def _runs(weights: list[int]) -> Iterator[range]:
-    """The lines from every surge to the next dive, with the short lines directly before them."""
+def _runs(weights: list[int], lengths: list[int]) -> Iterator[range]:
+    """The lines from every surge of the weights to the next dive, with the short lines directly before them."""
     sums = [0, *accumulate(weights)]
     windows = [sums[min(k + WINDOW, len(weights))] - sums[k] for k in range(len(weights))]
     k = dive = 0
@@ -121,9 +119,9 @@ def _runs(weights: list[int]) -> Iterator[range]:
             continue
         first = k
         # A title, a byline and a date are too short to surge.
-        while first > dive and weights[first - 1]:
+        while first > dive and lengths[first - 1]:
             first -= 1
-        while not weights[first]:
+        while not (weights[first] or lengths[first]):
             first += 1
         while k < len(weights) and windows[k]:
             k += 1
@@ -134,14 +132,18 @@ def _runs(weights: list[int]) -> Iterator[range]:
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; an empty string where there is none."""
     lines = page_lines(page or "")
-    marked = any(inside for _, _, inside in lines)
-    # Inside a marked article even a short line counts as text; outside of it nothing does.
-    weights = [(max(free, SURGE + 1) if inside else 0) if marked else 0 if SMALL_PRINT.match(text) else free
-               for text, free, inside in lines]
-    kept = [k for run in _runs(weights) for k in run]
-    if not kept and not marked:
+    lengths = [0 if SMALL_PRINT.match(text) and not inside else free for text, free, inside in lines]
+    marks = [inside for _, _, inside in lines]
+    # Marks around little of the text belong to teasers and the like, and do not count.
+    if 2 * sum(compress(lengths, marks)) < sum(lengths):
+        marks = [False] * len(lines)
+    # Inside a marked article even a short line surges; text outside of it has to by its own length.
+    articles = [length + SURGE + 1 if inside else 0 for length, inside in zip(lengths, marks)]
+    others = [0 if inside else length for length, inside in zip(lengths, marks)]
+    kept = sorted({k for weights in (articles, others) for run in _runs(weights, lengths) for k in run})
+    if not kept:
         # A page without any surge is short throughout; all its text outside links is kept.
-        texts = [k for k, weight in enumerate(weights) if weight]
+        texts = [k for k, length in enumerate(lengths) if length]
         kept = range(texts[0], texts[-1] + 1) if texts else []
     return "\n".join(lines[k][0] for k in kept)
 

@@ -257,6 +257,15 @@ def test_main_text_keeps_every_part_of_an_article():
         "Title", "By A. Writer", "1 May", "Rome", long, "One.", "More", "Two.", long * 2]
 
 
+def test_marked_articles_add_text_and_take_none_away():
+    long = "A long paragraph with enough words to count as text on its own, and then a few more words."
+    links = "".join(f"<p><a href={k}>Read part {k}</a>" for k in range(4))
+    teasers = "".join(f"<article class=card><h3>Teaser {k}</h3></article>{links}" for k in range(3))
+    assert html_text.main_text(f"<div><p>{long}<p>{long}</div>{links}{teasers}") == f"{long}\n{long}"
+    whole = f"<h1>Title</h1><article><p>{long * 3}<p><a href=x>Link</a><p>End.</article>{links}<div>{long}</div>{links}<p>Imprint"
+    assert html_text.main_text(whole).split("\n") == ["Title", long * 3, "Link", "End.", long]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     big = "".join(random.Random(1).choice("abcdefgh") for _ in range(300_000))
     pages = [(1, "u", "x" * 100), (2, "u", "x" * 100), (3, None, "short"), (4, "u\n", "short"), (5, "u", None),
