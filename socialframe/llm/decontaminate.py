@@ -21,6 +21,10 @@ from socialframe.session import SavedTable
 SPREAD = np.uint32(0x9E3779B1)
 # The most item characters that one pass over the documents searches for.
 BLOCK_CHARS = 20_000_000
+# Stands between texts; no character has this code.
+BORDER = np.uint32(0xFFFFFFFF)
+# More than any alignment within its budget costs.
+FAR = 1 << 40
 
 
 def normalise(text: str | None) -> str:
@@ -90,21 +94,23 @@ class Items:
         return items, (keys & (1 << 40) - 1) * (self.budgets[items] + 1) - self.codes.shape[1]
 
     def align(self, text: np.ndarray, items: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Least edits between each item and any stretch of the text that begins in its band,
-        with the start and end of that stretch."""
+        """Least edits between each item and any stretch of the text that begins in its band and
+        crosses no border, with the start and end of that stretch."""
         width = 2 * int(self.budgets[items].max() + 1)
         steps = np.arange(width)
         # A cell holds edits * width + start, so the least value also carries where its path began.
         cells = np.broadcast_to(steps, (len(items), width)).copy()
-        padded = np.concatenate([text, np.zeros(1, np.uint32)])
+        padded = np.append(text, BORDER)
         done = np.zeros((len(items), width), dtype=np.int64)
         for i in range(int(self.lengths[items].max())):
             places = first[:, None] + i + steps
             inside = (places >= 0) & (places < len(text))
-            same = (padded[np.where(inside, places, len(text))] == self.codes[items, i][:, None]) & inside
-            skipped = np.pad(cells[:, 1:], ((0, 0), (0, 1)), constant_values=1 << 40) + width
-            cells = np.minimum(cells + np.where(same, 0, width), skipped)
-            cells = np.minimum.accumulate(cells - steps * width, axis=1) + steps * width
+            chars = padded[np.where(inside, places, len(text))]
+            price = np.where(chars == BORDER, FAR, width)
+            skipped = np.pad(cells[:, 1:], ((0, 0), (0, 1)), constant_values=FAR) + width
+            cells = np.minimum(cells + np.where(chars == self.codes[items, i][:, None], 0, price), skipped)
+            added = np.cumsum(price, axis=1)
+            cells = np.minimum.accumulate(cells - added, axis=1) + added
             ended = self.lengths[items] == i + 1
             done[ended] = cells[ended]
         best = done.argmin(axis=1)
@@ -113,18 +119,18 @@ class Items:
 
     def matches(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """``(text, item, edits, first_word, last_word)``, the best match of each text and item."""
-        joined = "\0".join(texts)
-        codes = _codes(joined)
+        text_starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+        codes = _codes("\0".join(texts)).copy()
+        codes[text_starts[1:-1] - 1] = BORDER
         items, first = self.bands(codes)
         if not len(items):
             return []
         edits, starts, ends = self.align(codes, items, first)
         good = np.flatnonzero(edits <= self.budgets[items])
-        text_starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for k in good:
-            row = int(np.searchsorted(text_starts, max(starts[k], 0), side="right")) - 1
-            begin, end = int(max(starts[k], 0) - text_starts[row]), int(ends[k] - text_starts[row])
+            row = int(np.searchsorted(text_starts, starts[k], side="right")) - 1
+            begin, end = int(starts[k] - text_starts[row]), int(ends[k] - text_starts[row])
             key, value = (row, int(items[k])), (int(edits[k]), begin, end)
             best[key] = min(best.get(key, value), value)
         return [(row, item, edits, texts[row].count(" ", 0, begin + 1), texts[row].count(" ", 0, max(begin + 1, end - 1)))

@@ -180,6 +180,19 @@ def test_benchmark_search_matches_full_alignment(spark, no_docs):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_copies_cut_at_the_edge_of_a_document(spark):
+    rng = random.Random(4)
+    item = "question " + random_words(rng, 30) + " answer"
+    clean = [random_words(rng, 12) for _ in range(4)]
+    rows = [(1, clean[0]), (2, f"{item[1:]} {clean[1]}"), (3, clean[1]), (4, item[3:]), (5, ""), (6, f"{clean[2]} {item[:-2]}"),
+            (7, clean[3]), (8, item[:40]), (9, item[40:]), (10, f"{item[:30]}\0{item[30:]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.edits, r.first_word) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {2: (1, 0), 4: (3, 0), 6: (2, 12), 10: (1, 0)}
+    assert {r.doc_id for r in decontaminate.drop_leaking(docs, benchmark).collect()} == {1, 3, 5, 7, 8, 9}
+
+
 @needs_tokenizers
 def test_piece_ids_equal_those_of_the_library(spark, docs, no_docs):
     import sentencepiece
