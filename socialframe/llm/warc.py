@@ -109,16 +109,22 @@ class Archive:
             inflate = zlib.decompressobj(31) if packed else None
             taken = len(chunk)
             plain = inflate.decompress(chunk, READ_BYTES) if packed else chunk
-            while b"\r\n\r\n" not in plain.lstrip(b"\r\n") and at + taken < self.size and not (packed and inflate.eof):
+            while b"\r\n\r\n" not in plain.lstrip(b"\r\n") and not (packed and inflate.eof):
                 rest = inflate.unconsumed_tail if packed else b""
                 if not rest:
                     rest = self.file.read_at(min(READ_BYTES, self.size - at - taken), at + taken)
                     taken += len(rest)
+                    if not rest:
+                        break
                 plain += inflate.decompress(rest, READ_BYTES) if packed else rest
             blank = len(plain) - len(plain.lstrip(b"\r\n"))
             end = plain.find(b"\r\n\r\n", blank)
             if end < 0:
-                return
+                if blank < len(plain) or packed and not inflate.eof:
+                    raise ValueError(f"the headers of the record at byte {at} have no end")
+                # Blank lines at the end of a file, or a gzip member without a record.
+                at += taken - (len(inflate.unused_data) if packed else 0)
+                continue
             headers = {}
             for line in plain[blank:end].decode("utf-8", "replace").split("\r\n")[1:]:
                 name, _, value = line.partition(":")

@@ -5,11 +5,13 @@ All texts, chats and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,6 +301,25 @@ def test_archives_return_every_page(spark, tmp_path):
     assert spark.read.format("warc").load(path).where(F.col("record_id").isin("urn:page:8", "urn:page:3")).count() == 2
 
 
+def test_archives_with_very_long_headers():
+    urls = ["u", "data:," + "x" * 300_000, "v", "data:," + "y" * 70_000, "w"]
+    records = [warc.format_record(
+        {"record_id": f"urn:page:{k}", "record_type": "response", "target_uri": url, "payload_digest": "", "payload_bytes": 4,
+         "refers_to": None, "payload": b"page"}, "2024-01-01T00:00:00Z") for k, url in enumerate(urls)]
+
+    def read(data: bytes, keep: bool = True) -> list[tuple]:
+        found = warc.Archive(pa.BufferReader(data)).records(lambda headers: keep)
+        return [(headers["warc-target-uri"], block and block[-4:]) for headers, block in found]
+
+    packed, plain = b"".join(records), b"".join(map(gzip.decompress, records))
+    assert read(packed) == read(plain) == [(url, b"page") for url in urls]
+    assert read(packed, keep=False) == read(plain, keep=False) == [(url, None) for url in urls]
+    assert len(read(gzip.compress(b"").join(records) + b"\r\n")) == len(urls)
+    for cut in (packed[:-len(records[-1]) + 60], plain + b"WARC/1.1\r\n"):
+        with pytest.raises(ValueError, match="have no end"):
+            read(cut)
+
+
 def test_permutation_uses_every_slot_once():
     for size in (1, 2, 5, 64, 1000, 4097):
         assert sorted(token_shards.permuted(np.arange(size), size, key=3).tolist()) == list(range(size))
