@@ -181,7 +181,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = 8, edit_rate: flo
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  **options) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, with all their columns."""
-    leaks = find_leaks(docs, benchmark, id_col=id_col, text_col=text_col, **options)
-    ids = SavedTable(leaks.select(F.col("doc_id").alias(id_col)).distinct(), "benchmark-leaks").df
-    return docs.join(ids, id_col, "left_anti")
+    """The rows of ``docs`` in which no benchmark item is found, with all their columns.
+
+    Every row is judged by its own text, also where its id is null or shared.
+    """
+    key = F.xxhash64(docs[id_col], docs[text_col])
+    leaks = find_leaks(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), benchmark, **options)
+    keys = SavedTable(leaks.select("doc_id").distinct(), "benchmark-leaks").df
+    return docs.join(keys, key == keys["doc_id"], "left_anti")

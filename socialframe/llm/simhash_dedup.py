@@ -141,7 +141,17 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group."""
-    kept = (duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-            .where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(kept, id_col, "left_semi")
+    """The rows of ``docs`` whose id is the smallest of their near-duplicate group.
+
+    Rows with a null id belong to no group and are kept. Of exactly repeated
+    rows one is kept; rows that share an id and differ are kept or dropped together.
+    """
+    ids = SavedTable(duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+                     .groupBy(F.col("doc_id").alias(id_col))
+                     .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count(F.lit(1)).alias("n"))
+                     .where("kept"), "simhash-kept").df
+    # Saved apart, so that Spark knows how few they are and sends them to the documents.
+    shared = SavedTable(ids.where("n > 1").select(id_col), "simhash-shared-ids").df
+    return (docs.join(ids.where("n = 1").select(id_col), id_col, "left_semi")
+            .unionByName(docs.join(shared, id_col, "left_semi").dropDuplicates())
+            .unionByName(docs.where(F.col(id_col).isNull()).dropDuplicates()))

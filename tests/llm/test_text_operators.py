@@ -143,6 +143,20 @@ def test_near_duplicates_keep_the_smallest_id(docs, no_docs):
     assert simhash_dedup.duplicate_groups(no_docs).count() == 0
 
 
+def test_rows_with_null_or_shared_ids_are_not_lost(spark):
+    rng = random.Random(6)
+    a, b, c, d, item = (random_words(rng, 40) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b), (3, c), (None, d), (None, d), (None, a), (None, f"{b} {item}"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash_dedup.keep_one_per_group(docs)
+    expected = [(1, a), (3, b), (3, c), (None, d), (None, a), (None, f"{b} {item}"), (4, None)]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, expected))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = decontaminate.drop_leaking(kept, benchmark)
+    expected.remove((None, f"{b} {item}"))
+    assert sorted(map(repr, map(tuple, clean.collect()))) == sorted(map(repr, expected))
+
+
 def edits_within(item: str, text: str) -> int:
     """Fewest edits between the item and any stretch of the text."""
     row = [0] * (len(text) + 1)
