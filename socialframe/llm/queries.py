@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from socialframe.llm import (chat_format, decontaminate, html_text, quality_rules, sentencepiece_codec, simhash_dedup,
-                             substring_dedup, token_counts, token_shards, warc)
+                             substring_dedup, token_counts, token_shards, toxicity, warc)
 from socialframe.session import scratch_path
 
 
@@ -62,6 +62,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the others are held out."""
+    held_out = lambda column: F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out("doc_id"))
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         F.col("neighbours.doc_id").alias("evidence"))
+
+
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 2048 tokens."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
