@@ -50,12 +50,6 @@ def is_bad_token(c: Column | str) -> Column:
     return (F.length(t) > 0) & parse_bigint(c).isNull()
 
 
-def bigint_list(text: Column | str) -> Column:
-    """Comma-separated text as the ascending distinct array of its integer tokens."""
-    ids = F.transform(F.split(col_of(text), ",", -1), parse_bigint)
-    return F.array_sort(F.array_distinct(F.filter(ids, lambda x: x.isNotNull())))
-
-
 def before_first(c: Column | str, sep: str) -> Column:
     """Text before the first ``sep`` (the whole text if there is none)."""
     return F.substring_index(col_of(c), sep, 1)

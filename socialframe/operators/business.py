@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from socialframe.functions.text import address_state, category_pieces
+from socialframe.operators.joins import spread
 
 def _row_order() -> list:
     """Tie-break of business rows: id, address, categories, ascending by code point."""
@@ -214,7 +215,7 @@ def co_reviewed_businesses(reviews: DataFrame, min_common: int = 2) -> DataFrame
     # A business with fewer reviewers than that cannot share enough of them with any other.
     enough = (distinct.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviewers"))
               .where(F.col("n_reviewers") >= min_common))
-    rb = distinct.join(enough.select("business_id"), "business_id", "left_semi")
+    rb = distinct.join(spread(enough.select("business_id")), "business_id", "left_semi")
     a = rb.select("reviewer_id", F.col("business_id").alias("business_a"))
     b = rb.select("reviewer_id", F.col("business_id").alias("business_b"))
     return (a.join(b, "reviewer_id").where(F.col("business_a") < F.col("business_b"))
@@ -247,7 +248,7 @@ def reviewer_similarity(reviews: DataFrame, min_common: int = 3, max_gap: float
     ratings = reviews.groupBy("reviewer_id", "business_id").agg(F.avg("stars").alias("rating"))
     reach = ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviewers"))
     by_reach = Window.partitionBy("reviewer_id").orderBy(F.desc("n_reviewers"), "business_id")
-    rarer = (ratings.join(reach.where("n_reviewers > 1"), "business_id")
+    rarer = (ratings.join(spread(reach.where("n_reviewers > 1")), "business_id")
              .withColumn("place", F.row_number().over(by_reach)).where(F.col("place") >= min_common)
              .select("reviewer_id", "business_id"))
     a, b = (rarer.select(F.col("reviewer_id").alias(name), "business_id") for name in ("reviewer_a", "reviewer_b"))
@@ -279,7 +280,7 @@ def business_recommendations(reviews: DataFrame, k: int = 10, n_related: int = 2
                .join(fans.select(F.col("business_id").alias("related_id"), F.col("fans").alias("related_fans")), "related_id")
                .select("business_id", "related_id", similarity.alias("similarity"))
                .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= n_related))
-    offers = (likes.join(related, "business_id").groupBy("reviewer_id", F.col("related_id").alias("business_id"))
+    offers = (likes.join(spread(related), "business_id").groupBy("reviewer_id", F.col("related_id").alias("business_id"))
               .agg(F.count(F.lit(1)).alias("n_links"), F.max("similarity").alias("similarity"))
               .join(reviews.select("reviewer_id", "business_id").distinct(), ["reviewer_id", "business_id"], "left_anti"))
     best = Window.partitionBy("reviewer_id").orderBy(F.desc("n_links"), F.desc("similarity"), "business_id")

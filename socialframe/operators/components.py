@@ -5,25 +5,27 @@ neighbours to its smallest neighbour (large star), then its smaller ones
 (small star). Each step keeps the components as they are and shortens paths,
 so the number of rounds grows with the logarithm of the longest path, and
 the loop ends only when a round changes nothing. Minima are combined before
-the shuffle, and joins on a node with very many edges are split at run time.
+the shuffle and spread before they are joined, so that adaptive execution can
+split the partition of a node with very many edges.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from socialframe.operators.joins import spread
 from socialframe.session import SavedTable
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("dst"), F.col("src")))
-    low = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("low"))
+    low = spread(both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("low")))
     return (both.where("dst > src").join(low, "src")
             .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    low = spread(edges.groupBy("src").agg(F.min("dst").alias("low")))
     moved = (edges.join(low, "src").where("dst <> low")
              .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
     return moved.union(low.select("src", F.col("low").alias("dst"))).distinct()

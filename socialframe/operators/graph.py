@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from socialframe.operators.joins import one_row
+from socialframe.operators.joins import one_row, spread
 from socialframe.sources.pairs import canonical_requested_pairs
 
 
@@ -240,7 +240,7 @@ def one_way_edges(lists: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("src", "dst")).alias("edge"))
               .where(F.col("n") == 1).select("edge.src", "edge.dst"))
     owners = lists.select(F.col("user_id").alias("dst"), F.lit(True).alias("owns"))
-    return (single.join(owners, "dst", "left")
+    return (single.join(spread(owners), "dst", "left")
             .select("src", "dst", F.coalesce("owns", F.lit(False)).alias("target_has_list")))
 
 

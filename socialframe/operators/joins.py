@@ -1,4 +1,4 @@
-"""Join helpers with explicit size checks."""
+"""Join helpers: size checks before broadcasts, and lookups that can be split at a popular key."""
 
 from __future__ import annotations
 
@@ -19,6 +19,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(lookup: DataFrame) -> DataFrame:
+    """Free a grouped table from its partitioning by key before it is joined on that key.
+
+    Grouping leaves a table partitioned by its key, and a join on the key reuses
+    this. Spark then has no shuffle of its own to measure, so the rows of a very
+    popular key stay in one task. Once the table is spread evenly, the join
+    shuffles both sides: adaptive execution broadcasts this one if it turns out
+    small, and else splits the partition of a hot key. It costs one shuffle of a
+    table with one row per key.
+    """
+    return lookup.hint("rebalance")
+
+
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast a global aggregate, which has one row by construction."""
     return F.broadcast(df)

@@ -1,8 +1,8 @@
 """Operators that attach user profiles to the friendship graph.
 
-Profiles are a dimension with one row per user. They are joined, not
-broadcast: the table grows with the user base, and adaptive execution splits
-the join partition of a popular friend when it becomes skewed.
+Profiles are a dimension with one row per user, which grows with the user base.
+They are spread before each join (see ``joins.spread``), so that adaptive
+execution can split the partition of a friend whom very many users list.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialframe.operators.graph import canonical_friend_pairs, common_friends, friend_edges, lists_of_requested, reciprocal_pairs
+from socialframe.operators.joins import spread
 from socialframe.sources.pairs import requested_pairs
 
 
@@ -30,7 +31,7 @@ def user_labels(profiles: DataFrame) -> DataFrame:
 
 def _friend_ages(lists: DataFrame, profiles: DataFrame, as_of_year: int | None) -> DataFrame:
     ages = user_ages(profiles, as_of_year).select(F.col("user_id").alias("dst"), "age")
-    return friend_edges(lists).join(ages, "dst", "left")
+    return friend_edges(lists).join(spread(ages), "dst", "left")
 
 
 def max_friend_age(lists: DataFrame, profiles: DataFrame, as_of_year: int | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def oldest_friend_details(lists: DataFrame, profiles: DataFrame) -> DataFrame:
     born = profiles.where(F.col("birth_date").isNotNull()).select(
         F.col("user_id").alias("dst"), "name", "birth_date")
     oldest = F.min(F.struct("birth_date", "dst", "name"))
-    return (friend_edges(lists).join(born, "dst").groupBy(F.col("src").alias("user_id"))
+    return (friend_edges(lists).join(spread(born), "dst").groupBy(F.col("src").alias("user_id"))
             .agg(oldest.alias("o"))
             .select("user_id", F.col("o.dst").alias("friend_id"), F.col("o.name").alias("friend_name"),
                     F.col("o.birth_date").alias("birth_date")))
@@ -77,7 +78,7 @@ def mutual_friend_details(lists: DataFrame, profiles: DataFrame, requests: DataF
             .select("user_a", "user_b"))
     distinct_users = kept.where(F.col("user_a") != F.col("user_b"))
     labels = user_labels(profiles).select(F.col("user_id").alias("friend_id"), "label")
-    labelled = common_friends(distinct_users, lists).join(labels, "friend_id", "left")
+    labelled = common_friends(distinct_users, lists).join(spread(labels), "friend_id", "left")
     details = (labelled.groupBy("user_a", "user_b")
                .agg(F.array_sort(F.collect_list(F.struct("friend_id", "label"))).alias("d"))
                .select("user_a", "user_b", F.transform("d", lambda x: x["label"]).alias("details")))
@@ -100,8 +101,8 @@ def friend_locality(lists: DataFrame, locations: DataFrame) -> DataFrame:
     edges = friend_edges(lists).where(F.col("src") != F.col("dst"))
     pairs = (edges.join(known.select(F.col("user_id").alias("src"), F.col("city").alias("city_u"),
                                      F.col("state").alias("state_u")), "src")
-             .join(known.select(F.col("user_id").alias("dst"), F.col("city").alias("city_v"),
-                                F.col("state").alias("state_v")), "dst"))
+             .join(spread(known.select(F.col("user_id").alias("dst"), F.col("city").alias("city_v"),
+                                       F.col("state").alias("state_v"))), "dst"))
     same_state = F.col("state_u") == F.col("state_v")
     same_city = same_state & (F.col("city_u") == F.col("city_v"))
     return (pairs.groupBy(F.col("src").alias("user_id"))
@@ -120,8 +121,8 @@ def age_gap_of_friends(lists: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     born = profiles.where(F.col("birth_date").isNotNull()).select("user_id", F.year("birth_date").alias("y"))
     pairs = (reciprocal_pairs(lists)
-             .join(born.select(F.col("user_id").alias("user_a"), F.col("y").alias("y_a")), "user_a")
-             .join(born.select(F.col("user_id").alias("user_b"), F.col("y").alias("y_b")), "user_b"))
+             .join(spread(born.select(F.col("user_id").alias("user_a"), F.col("y").alias("y_a"))), "user_a")
+             .join(spread(born.select(F.col("user_id").alias("user_b"), F.col("y").alias("y_b"))), "user_b"))
     return (pairs.groupBy(F.abs(F.col("y_a") - F.col("y_b")).cast("bigint").alias("year_gap"))
             .agg(F.count(F.lit(1)).alias("n_pairs")))
 
@@ -132,7 +133,7 @@ def state_friend_flows(lists: DataFrame, states: DataFrame) -> DataFrame:
     A pair of users counts once, however many of the two list the other;
     ``n_mutual`` counts those who both do. Users without a state have ``''``.
     """
-    state = lambda user, name: states.select(F.col("user_id").alias(user), F.col("state").alias(name))
+    state = lambda user, name: spread(states.select(F.col("user_id").alias(user), F.col("state").alias(name)))
     pairs = (canonical_friend_pairs(lists).join(state("user_a", "s"), "user_a", "left")
              .join(state("user_b", "t"), "user_b", "left").na.fill("", ["s", "t"]))
     return (pairs.groupBy(F.least("s", "t").alias("state_a"), F.greatest("s", "t").alias("state_b"))

@@ -39,14 +39,6 @@ def read_friend_lists(lines: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("friend")).alias("friends")))
 
 
-def friend_edges_from_lines(lines: DataFrame) -> DataFrame:
-    """Directed edges ``src, dst`` straight from the lines, without building lists."""
-    exploded = _valid_lines(lines).select(
-        F.col("user_id").alias("src"), F.explode("tokens").alias("token"))
-    return (exploded.select("src", parse_bigint("token").alias("dst"))
-            .where(F.col("dst").isNotNull()).distinct())
-
-
 def friend_lines_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: ``line_no, value, reason`` for unusable lines and usable lines with junk tokens.
 

@@ -8,36 +8,24 @@ of an earlier job, for example); ``read_lines`` accepts both.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a line table from Parquet (``line_no``, ``value``) or from text files.
 
-    For text, ``line_no`` orders lines by file name and then by position in the
-    file: the file's rank among all input files in the high bits and the row's
-    offset within its scan split in the low bits. Lines of a later file or a
-    later split always get larger numbers, so "last line wins" rules hold.
+    Text lines are numbered by file name, then by position in the file, so that
+    "last line wins" rules hold across part files. Numbers have gaps.
     """
     if _is_parquet(spark, path):
         return spark.read.parquet(path).select(
             F.col("line_no").cast("bigint").alias("line_no"), F.col("value").cast("string").alias("value"))
-    raw = spark.read.text(path).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"))
-    return _number_text_lines(raw)
-
-
-def lines_from_values(spark: SparkSession, values: list[str]) -> DataFrame:
-    """A line table holding the given strings in order (for small inline inputs)."""
-    rows = [(i, v) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "line_no bigint, value string")
+    return _number_text_lines(spark.read.text(path).select(F.input_file_name(), "_metadata.file_block_start", "value"))
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
@@ -56,16 +44,28 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def _number_text_lines(raw: DataFrame) -> DataFrame:
-    # Files and split starts are few (one row per split), so ranking them is a
-    # small aggregation; lines are then numbered without a global sort.
-    splits = raw.groupBy("_file", "_block").agg(F.min("_seq").alias("_first"))
-    w = Window.orderBy("_file", "_block")
-    ranked = splits.select("_file", "_block", "_first", (F.row_number().over(w) - 1).alias("_split_rank"))
-    return (raw.join(ranked, ["_file", "_block"])
-            .select(((F.col("_split_rank") * F.lit(1 << 40)) + (F.col("_seq") - F.col("_first"))).alias("line_no"),
-                    "value"))
+    """Number lines in one scan: the rank of the file, then the byte where the line's split starts plus its place there.
 
+    A line takes a byte at least, so places never run into the next split. Spark has
+    no row position for text files, hence the pass over Arrow batches.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, seen = None, 0
+        for batch in batches:
+            files, starts = batch.column(0).dictionary_encode(), np.asarray(batch.column(1))
+            keys = np.asarray(files.indices)
+            edges = np.flatnonzero((keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1])) + 1
+            places = np.arange(batch.num_rows, dtype=np.int64)
+            for first, stop in zip([0, *edges], [*edges, batch.num_rows]):
+                now = (batch.column(0)[first].as_py(), starts[first]) if first < stop else split
+                seen = seen if now == split else 0
+                split = now
+                places[first:stop] += seen - first + starts[first:stop]
+                seen += int(stop - first)
+            yield pa.record_batch([batch.column(0), pa.array(places), batch.column(2)], ["file_path", "place", "value"])
 
-def local_or_uri(path: str) -> str:
-    """Absolute form of a local path; URIs pass through unchanged."""
-    return path if "://" in path else os.path.abspath(path)
+    ranks = raw.sparkSession.createDataFrame(
+        [(path, rank) for rank, path in enumerate(sorted(raw.inputFiles()))], "file_path string, rank long")
+    placed = raw.mapInArrow(number, "file_path string, place long, value string")
+    return placed.join(ranks, "file_path", "left").select(
+        (F.col("rank") * F.lit(1 << 42) + F.col("place")).alias("line_no"), "value")
