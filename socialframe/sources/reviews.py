@@ -14,9 +14,9 @@ from socialframe.functions.text import is_decimal_text, split_parts
 from socialframe.sources.stored import StoredTable
 
 REVIEW_TABLE = StoredTable(
-    "review_id string, latest struct<line_no: bigint, reviewer_id: string, business_id: string, stars: double>",
+    "review_id string, latest struct<delivery: bigint, line_no: bigint, reviewer_id: string, business_id: string, stars: double>",
     ("review_id",), {"latest": "max"})
-QUARANTINE = StoredTable("line_no bigint, value string, reason string")
+QUARANTINE = StoredTable("line_no bigint, value string, reason string", ("line_no", "value", "reason"))
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
@@ -53,15 +53,18 @@ def review_lines_rejects(lines: DataFrame) -> DataFrame:
 
 
 def merge_reviews(lines: DataFrame, table: str, quarantine: str) -> None:
-    """Merge lines into a stored review table: a later usable line replaces an earlier one of its review id.
+    """Merge a delivery of lines into a stored review table, where a later line replaces an earlier one.
 
-    Unusable lines are added to the quarantine table. Merging the same lines
-    again leaves the review table as it is.
+    All lines of a delivery are later than those of the deliveries before it,
+    whatever their numbers. Unusable lines are added to the quarantine table.
+    Merging the same lines again leaves both tables as they are.
     """
-    latest = F.struct("line_no", "reviewer_id", "business_id", "stars").alias("latest")
-    batch = REVIEW_TABLE.upsert(usable_reviews(parse_review_lines(lines)).select("review_id", latest), table)
-    QUARANTINE.upsert(review_lines_rejects(lines), quarantine, batch)
-    REVIEW_TABLE.compact(lines.sparkSession, table)
+    delivery = REVIEW_TABLE.next_batch(lines.sparkSession, table)
+    latest = F.struct(F.lit(delivery).cast("bigint").alias("delivery"), "line_no", "reviewer_id", "business_id", "stars")
+    REVIEW_TABLE.upsert(usable_reviews(parse_review_lines(lines)).select("review_id", latest.alias("latest")), table, delivery)
+    QUARANTINE.upsert(review_lines_rejects(lines), quarantine, delivery)
+    for stored, path in ((REVIEW_TABLE, table), (QUARANTINE, quarantine)):
+        stored.compact(lines.sparkSession, path)
 
 
 def read_review_table(spark: SparkSession, table: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from socialframe.operators.graph import common_friends
 from socialframe.session import SavedTable
 from socialframe.sources.events import FRIEND_EVENTS_SCHEMA
-from socialframe.sources.stored import COMPACT_EVERY, StoredTable
+from socialframe.sources.stored import StoredTable
 from socialframe.streaming.runs import run_available, run_updates, utc_day
 
 LATE_AFTER_MICROS = 3_600 * 1_000_000
@@ -173,8 +173,8 @@ def track_mutual_counts(spark: SparkSession, source: str, table: str, checkpoint
         latest = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), "n_mutual").alias("latest")
         PAIR_COUNTS.upsert(_recount(present, changed.df).select("user_a", "user_b", latest), counts, batch_id)
         changed.remove()
-        EDGES.compact(spark, edges, COMPACT_EVERY)
-        PAIR_COUNTS.compact(spark, counts, COMPACT_EVERY)
+        EDGES.compact(spark, edges)
+        PAIR_COUNTS.compact(spark, counts)
 
     run_available(event_stream(spark, source, max_files_per_trigger), handle, checkpoint)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from socialframe.functions.text import category_pieces, split_parts
 from socialframe.sources.reviews import QUARANTINE, parse_review_lines, review_lines_rejects, usable_reviews
-from socialframe.sources.stored import COMPACT_EVERY, StoredTable
+from socialframe.sources.stored import StoredTable
 from socialframe.streaming.feed import parquet_stream
 from socialframe.streaming.runs import run_available, run_updates
 
@@ -41,7 +41,8 @@ def average_reviews(spark: SparkSession, source: str, table: str, quarantine: st
         REVIEW_TOTALS.upsert(totals, table, batch_id)
         QUARANTINE.upsert(review_lines_rejects(batch), quarantine, batch_id)
         batch.unpersist()
-        REVIEW_TOTALS.compact(spark, table, COMPACT_EVERY)
+        REVIEW_TOTALS.compact(spark, table)
+        QUARANTINE.compact(spark, quarantine)
 
     run_available(distinct_line_stream(spark, source, max_files_per_trigger), handle, checkpoint)
 

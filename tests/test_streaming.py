@@ -125,7 +125,7 @@ def test_stored_table_reads_the_same_before_and_after_compaction(spark, tmp_path
     stored.upsert(spark.createDataFrame([(1, 2), (2, 1)], stored.schema), table, 2)
     want = {(0, 1), (1, 4), (2, 1)}
     assert {tuple(r) for r in stored.read(spark, table).collect()} == want
-    stored.compact(spark, table)
+    stored.compact(spark, table, every=1)
     assert {tuple(r) for r in stored.read(spark, table).collect()} == want
     assert {tuple(r) for r in stored.read(spark, table, up_to=0).collect()} == {(0, 1), (1, 0)}
     assert len(list((tmp_path / "totals").glob("base-*"))) == 1
@@ -141,5 +141,66 @@ def test_merging_the_same_input_twice_changes_nothing(spark, data_root, tmp_path
     for _ in range(2):
         merge_reviews(lines, reviews, rejects)
         feed.apply_events(events, adjacency)
-        seen.append((spark_bag(read_review_table(spark, reviews)), spark_bag(feed.read_friend_table(spark, adjacency))))
+        seen.append((spark_bag(read_review_table(spark, reviews)), spark_bag(line_streams.read_quarantine(spark, rejects)),
+                     spark_bag(feed.read_friend_table(spark, adjacency))))
     assert seen[0] == seen[1] and all(seen[0])
+
+
+def test_a_later_delivery_updates_reviews_whatever_its_line_numbers(spark, tmp_path):
+    """Made-up deliveries, each numbered from 0: one review changes its rating, one is new, one line is bad twice."""
+    reviews, rejects = str(tmp_path / "reviews"), str(tmp_path / "rejects")
+    for values in (["r9::ann::b1::2", "r1::ann::b1::1", "bad"], ["r1::ann::b1::5", "r2::bob::b1::3", "bad"]):
+        merge_reviews(spark.createDataFrame(list(enumerate(values)), "line_no long, value string"), reviews, rejects)
+    assert sorted((r.review_id, r.stars, r.last_line_no) for r in read_review_table(spark, reviews).collect()) == [
+        ("r1", 5.0, 0), ("r2", 3.0, 1), ("r9", 2.0, 0)]
+    assert [r.value for r in line_streams.read_quarantine(spark, rejects).collect()] == ["bad"]
+
+
+def test_folders_stay_few_over_many_batches(spark, tmp_path):
+    """A hundred batches, each of them replayed once; what an earlier run left is not touched."""
+    stored, folder = StoredTable("k bigint, n bigint", ("k",), {"n": "sum"}), tmp_path / "totals"
+    earlier = folder / "batch-000000000000"
+    spark.createDataFrame([(0, 1)], stored.schema).write.parquet(str(earlier))
+    most = 0
+    for batch in range(1, 100):
+        for _ in range(2):
+            stored.upsert(spark.createDataFrame([(batch % 3, 1)], stored.schema).coalesce(1), str(folder), batch)
+            stored.compact(spark, str(folder), every=5)
+        most = max(most, len(list(folder.glob("*-*"))))
+    assert most <= 14 and earlier.exists()
+    assert {tuple(r) for r in stored.read(spark, str(folder)).collect()} == {(0, 34), (1, 33), (2, 33)}
+
+
+EVENT = feed.FRIEND_EVENTS_SCHEMA
+
+
+def _deliver(spark, inbox, events):
+    """Append made-up adds, each ``(event id, hour, minute)``, as one file."""
+    rows = [(i, i, 1, "add", at, at) for i, at in
+            ((i, dt.datetime(2024, 1, 1, hour, minute, tzinfo=dt.timezone.utc)) for i, hour, minute in events)]
+    spark.createDataFrame(rows, EVENT).coalesce(1).write.mode("append").parquet(inbox)
+
+
+def test_hours_are_final_once_the_watermark_has_passed_them(spark, tmp_path):
+    inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    hours = lambda: sorted(map(tuple, feed.read_hourly_adds(spark, table).select(
+        F.hour("hour_start"), F.hour("hour_end"), "n_add").collect()))
+    _deliver(spark, inbox, [(1, 10, 10), (2, 10, 50), (2, 10, 50), (3, 13, 30)])
+    feed.count_hourly_adds(spark, inbox, table, checkpoint)
+    assert hours() == [(10, 11, 2)]
+    # Event 4 belongs to an hour that is final already; event 3 comes again within the bound.
+    _deliver(spark, inbox, [(4, 10, 20), (5, 13, 45), (3, 13, 30), (6, 16, 5)])
+    feed.count_hourly_adds(spark, inbox, table, checkpoint)
+    assert hours() == [(10, 11, 2), (13, 14, 2)]
+
+
+def test_events_are_stored_once_across_restarts(spark, data_root, tmp_path):
+    folder = data_root / "sf0.01"
+    first, second, inbox, table, checkpoint = (str(tmp_path / name) for name in ("a", "b", "inbox", "table", "checkpoint"))
+    _two_installments(spark, str(folder / "friend_events.parquet"), "event_id", first, second)
+    for part in (first, second):
+        _copy_into(spark, part, inbox, EVENT)
+        feed.dedup_events(spark, inbox, table, checkpoint)
+    feed.dedup_events(spark, inbox, table, checkpoint)
+    want = duckdb_bag(duckdb_connection(folder), feed_sql.FRIEND_EVENTS_DEDUP_SQL)
+    assert spark_bag(feed.read_dedup_events(spark, table)) == want
