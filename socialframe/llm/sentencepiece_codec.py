@@ -26,6 +26,8 @@ SPACE = "▁"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTE_PAIR, NORMAL, UNKNOWN, BYTE = 2, 1, 2, 6
 NEVER = np.int64(1 << 40)
+# Words of more characters than this are cut where no piece can join them, as in languages written without spaces.
+LONG_WORD = 24
 
 
 def merge_by_rank(text: str, ranks: dict[str, int]) -> tuple[list[str], tuple[str, str] | None]:
@@ -92,6 +94,8 @@ class PieceModel:
         by_hash = np.argsort(hashes)
         self.piece_hashes = hashes[by_hash]
         self.piece_ids = np.array([k for _, k in usable], dtype=np.int32)[by_hash]
+        neighbours = {pair for text, _ in usable for pair in zip(text, text[1:])}
+        self.neighbours = np.array(sorted(ord(a) << 32 | ord(b) for a, b in neighbours), dtype=np.int64)
         self.known = np.zeros(1 << 20, dtype=bool)
         self.known[(mix(self.piece_hashes) >> np.uint64(44))] = True
 
@@ -99,7 +103,7 @@ class PieceModel:
     def _hash(text: str) -> int:
         value = 0
         for c in text:
-            value = (value * int(FACTOR) + ord(c)) & (1 << 64) - 1
+            value = (value * int(FACTOR) + ord(c) + 1) & (1 << 64) - 1
         return value
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
@@ -204,17 +208,15 @@ class WordEncoder:
 
     def _spaces(self, n: int) -> list[int]:
         """Pieces of a run of spaces, which merges from the left."""
-        known, found = self.model.space_ids, []
-        if n > 1 and len(known) > 1:
-            parts, k = [1] * n, 0
-            while k < len(parts) - 1:
-                if parts[k] + parts[k + 1] in known:
-                    parts[k:k + 2] = [parts[k] + parts[k + 1]]
-                    k = max(k - 1, 0)
-                else:
-                    k += 1
-            found = parts
-        return [known[size] for size in (found or [1] * n)]
+        known, parts = self.model.space_ids, [1]
+        for _ in range(n - 1):
+            if parts[-1] + 1 in known:
+                parts[-1] += 1
+                while len(parts) > 1 and parts[-2] + parts[-1] in known:
+                    parts[-2:] = [parts[-2] + parts[-1]]
+            else:
+                parts.append(1)
+        return [known[size] for size in parts]
 
     def _remember(self, words: list[str], counts: np.ndarray, ids: np.ndarray) -> None:
         self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
@@ -259,7 +261,8 @@ class WordEncoder:
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         if not length:
             return np.zeros((len(words), 0), dtype=np.int64)
-        last, sizes = self._segment(codes.reshape(len(words), length).astype(np.uint64))
+        # One more than the code, so that a leading character of code 0 changes the hash as well.
+        last, sizes = self._segment(codes.reshape(len(words), length).astype(np.uint64) + np.uint64(1))
         rows, ends, steps = np.arange(len(words)), np.full(len(words), length), []
         while ends.any():
             steps.append(last[rows, ends])
@@ -285,11 +288,25 @@ class WordEncoder:
             ids = self._spaces(extra + alone) + ids[alone:]
         return ids
 
+    def _cut(self, word: str) -> list[str]:
+        """A long word in parts: no piece reaches over two characters that are neighbours in none."""
+        if len(word) <= LONG_WORD:
+            return [word]
+        codes = np.frombuffer(word.replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
+        pairs, known = codes[:-1] << 32 | codes[1:], self.model.neighbours
+        at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+        # Spaces merge with each other by rules of their own.
+        apart = (known[at] != pairs) & ((codes[:-1] != ord(SPACE)) | (codes[1:] != ord(SPACE)))
+        edges = [0, *(np.flatnonzero(apart) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(edges, edges[1:])]
+
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The piece ids of every text; a null text gives null."""
         if len(self.rows) > self.most_words:
             self._clear()
         words = [self.words.findall(self.model.prefix + t.replace(SPACE, " ")) if t else [] for t in texts]
+        words = [row if max(map(len, row), default=0) <= LONG_WORD else [part for w in row for part in self._cut(w)]
+                 for row in words]
         flat = list(chain.from_iterable(words))
         self._learn([w for w in dict.fromkeys(flat) if w not in self.rows])
         rows = np.fromiter(map(self.rows.__getitem__, flat), dtype=np.int64, count=len(flat))
