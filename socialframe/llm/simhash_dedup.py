@@ -146,12 +146,13 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     Rows with a null id belong to no group and are kept. Of exactly repeated
     rows one is kept; rows that share an id and differ are kept or dropped together.
     """
-    ids = SavedTable(duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-                     .groupBy(F.col("doc_id").alias(id_col))
-                     .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count(F.lit(1)).alias("n"))
-                     .where("kept"), "simhash-kept").df
-    # Saved apart, so that Spark knows how few they are and sends them to the documents.
-    shared = SavedTable(ids.where("n > 1").select(id_col), "simhash-shared-ids").df
-    return (docs.join(ids.where("n = 1").select(id_col), id_col, "left_semi")
+    ids = (duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+           .groupBy(F.col("doc_id").alias(id_col))
+           .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count(F.lit(1)).alias("n")))
+    # Only ids that need a decision are looked up. They are few, so Spark can send them to the
+    # documents instead of shuffling all texts. Saved apart, so that it knows how few they are.
+    special = SavedTable(ids.where("NOT kept OR n > 1"), "simhash-special-ids").df
+    shared = SavedTable(special.where("kept").select(id_col), "simhash-shared-ids").df
+    return (docs.where(F.col(id_col).isNotNull()).join(special.select(id_col), id_col, "left_anti")
             .unionByName(docs.join(shared, id_col, "left_semi").dropDuplicates())
             .unionByName(docs.where(F.col(id_col).isNull()).dropDuplicates()))
