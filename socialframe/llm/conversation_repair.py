@@ -185,13 +185,13 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     empty = F.lit("")
     read = turns.where("conv_id IS NOT NULL").select(
         "conv_id", F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text")).alias("t"))
-    whole = read.groupBy("conv_id").agg(
-        F.coalesce(F.max("t.turn") - F.min("t.turn") + 1 - F.count_distinct("t.turn"), F.lit(0)).cast("long").alias("gaps"),
-        F.array_sort(F.collect_list("t")).alias("turns"))
+    whole = read.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
+    numbers = F.array_compact(F.array_distinct("turns.turn"))
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0)).cast("long")
     said = F.transform("turns", lambda t: F.md5(F.concat(t["role"], F.lit("\0"), t["text"])))
     judged = whole.withColumn("r", report(F.array_join(F.transform("turns", marks), ""), said))
     repaired = F.transform("r.plan", lambda p: F.struct(
         F.coalesce(p["role"], F.get("turns", p["turn"])["role"]).alias("role"),
         F.coalesce(F.get("turns", p["turn"])["text"], empty).alias("text")))
-    return judged.select("conv_id", "gaps", "r.blank", "r.duplicate", "r.truncated", "r.illegal", "r.cost", "r.audit",
-                         repaired.alias("repaired"))
+    return judged.select("conv_id", gaps.alias("gaps"), "r.blank", "r.duplicate", "r.truncated", "r.illegal", "r.cost",
+                         "r.audit", repaired.alias("repaired"))
