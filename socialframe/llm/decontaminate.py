@@ -25,6 +25,8 @@ BLOCK_CHARS = 20_000_000
 BORDER = np.uint32(0xFFFFFFFF)
 # More than any alignment within its budget costs.
 FAR = 1 << 40
+# Items of more characters are aligned one by one.
+LONG_ITEM = 4000
 
 
 def normalise(text: str | None) -> str:
@@ -49,53 +51,85 @@ def _grams(codes: np.ndarray, q: int) -> np.ndarray:
     return (values ^ (values >> np.uint32(15))) * SPREAD
 
 
-class Items:
-    """Benchmark items indexed by their q-grams."""
+def _equal_prefix(a: np.ndarray, b: np.ndarray) -> int:
+    """How many characters two texts have in common from their start."""
+    n, at, step = min(len(a), len(b)), 0, 1024
+    while at < n:
+        differ = np.flatnonzero(a[at:min(at + step, n)] != b[at:min(at + step, n)])
+        if len(differ):
+            return at + int(differ[0])
+        at, step = at + step, 2 * step
+    return n
 
-    def __init__(self, rows: list[tuple], q: int, edit_rate: float):
+
+class GramIndex:
+    """The places of all q-grams of some items, for one q."""
+
+    def __init__(self, codes: dict[int, np.ndarray], q: int):
         self.q = q
-        kept = [(i, normalise(text)) for i, text in rows]
-        kept = [(i, text) for i, text in kept if len(text) >= q]
-        self.ids = [i for i, _ in kept]
-        self.lengths = np.array([len(t) for _, t in kept], dtype=np.int64)
-        # An edit destroys at most q grams; the budget stays small enough to leave one.
-        self.budgets = np.minimum((self.lengths * edit_rate).astype(np.int64), (self.lengths - q) // q)
-        self.needed = self.lengths - q + 1 - self.budgets * q
-        codes = [_codes(t) for _, t in kept]
-        self.codes = np.zeros((len(kept), max(self.lengths, default=0)), dtype=np.uint32)
-        for k, c in enumerate(codes):
-            self.codes[k, :len(c)] = c
-        grams = [_grams(c, q) for c in codes]
-        hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint32)
+        grams = [_grams(c, q) for c in codes.values()]
+        hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.items = np.repeat(np.arange(len(kept)), [len(g) for g in grams])[order]
-        self.offsets = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
+        self.items = np.repeat(np.array(list(codes), dtype=np.int64), [len(g) for g in grams])[order]
+        self.offsets = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.shift = np.uint32(max(4, 32 - max(16, int(64 * len(hashes)).bit_length())))
         self.known = np.zeros(1 << (32 - int(self.shift)), dtype=bool)
         self.known[self.hashes >> self.shift] = True
 
-    def bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items and first diagonals of the bands that share enough q-grams with the text."""
+    def shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and diagonal of every q-gram that the text has in common with one."""
         grams = _grams(text, self.q)
         at = np.flatnonzero(self.known[grams >> self.shift])
         left = np.searchsorted(self.hashes, grams[at], side="left")
         n = np.searchsorted(self.hashes, grams[at], side="right") - left
         found = np.repeat(left - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        items = self.items[found]
+        return self.items[found], np.repeat(at, n) - self.offsets[found]
+
+
+class Items:
+    """Benchmark items of any length, indexed by their q-grams."""
+
+    def __init__(self, rows: list[tuple], q: int, edit_rate: float):
+        kept = [(i, text) for i, text in ((i, normalise(text)) for i, text in rows) if text]
+        self.ids = [i for i, _ in kept]
+        self.lengths = np.array([len(t) for _, t in kept], dtype=np.int64)
+        self.budgets = np.floor(np.round(self.lengths * edit_rate, 9)).astype(np.int64)
+        # An edit destroys at most q grams. Short items get shorter grams, so that one is left after all edits.
+        sizes = np.minimum(q, self.lengths // (self.budgets + 1))
+        self.needed = self.lengths + 1 - sizes * (self.budgets + 1)
+        codes = [_codes(t) for _, t in kept]
+        self.codes = np.concatenate(codes) if codes else np.zeros(0, np.uint32)
+        self.firsts = np.cumsum(self.lengths) - self.lengths
+        self.indexes = [GramIndex({int(k): codes[k] for k in np.flatnonzero(sizes == size)}, int(size))
+                        for size in np.unique(sizes)]
+
+    def bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and first diagonals of the bands that share enough q-grams with the text."""
+        found = [index.shared(text) for index in self.indexes]
+        items, diagonals = (np.concatenate(x) for x in zip(*found))
         # The diagonals of one match span at most the budget, so they fit in a band of twice that width.
-        diagonals = np.repeat(at, n) - self.offsets[found] + self.codes.shape[1]
-        steps = self.budgets[items] + 1
-        bands = diagonals // steps
+        longest = int(self.lengths.max())
+        bands = (diagonals + longest) // (self.budgets[items] + 1)
         keys, counts = np.unique(np.concatenate([items << 40 | bands, items << 40 | np.maximum(bands - 1, 0)]),
                                  return_counts=True)
         keys = keys[counts >= self.needed[keys >> 40]]
         items = keys >> 40
-        return items, (keys & (1 << 40) - 1) * (self.budgets[items] + 1) - self.codes.shape[1]
+        return items, (keys & (1 << 40) - 1) * (self.budgets[items] + 1) - longest
 
     def align(self, text: np.ndarray, items: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         """Least edits between each item and any stretch of the text that begins in its band and
         crosses no border, with the start and end of that stretch."""
+        result = np.zeros((3, len(items)), dtype=np.int64)
+        # Items of similar length are aligned together; very long ones alone, at a cost that follows their edits.
+        classes = np.where(self.lengths[items] > LONG_ITEM, -1, np.ceil(np.log2(self.lengths[items])).astype(np.int64))
+        for size in np.unique(classes):
+            part = np.flatnonzero(classes == size)
+            result[:, part] = (self._align_rows if size >= 0 else self._align_long)(text, items[part], first[part])
+        return tuple(result)
+
+    def _align_rows(self, text: np.ndarray, items: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Row by row through the items, all bands at once."""
         width = 2 * int(self.budgets[items].max() + 1)
         steps = np.arange(width)
         # A cell holds edits * width + start, so the least value also carries where its path began.
@@ -108,7 +142,8 @@ class Items:
             chars = padded[np.where(inside, places, len(text))]
             price = np.where(chars == BORDER, FAR, width)
             skipped = np.pad(cells[:, 1:], ((0, 0), (0, 1)), constant_values=FAR) + width
-            cells = np.minimum(cells + np.where(chars == self.codes[items, i][:, None], 0, price), skipped)
+            wanted = self.codes[self.firsts[items] + np.minimum(i, self.lengths[items] - 1)]
+            cells = np.minimum(cells + np.where(chars == wanted[:, None], 0, price), skipped)
             added = np.cumsum(price, axis=1)
             cells = np.minimum.accumulate(cells - added, axis=1) + added
             ended = self.lengths[items] == i + 1
@@ -117,11 +152,63 @@ class Items:
         value = done[np.arange(len(items)), best]
         return value // width, first + value % width, first + self.lengths[items] + best
 
+    def _align_long(self, text: np.ndarray, items: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Band by band, with few edits at first. Once an item is found in a text, its other bands there are not needed."""
+        result = np.full((3, len(items)), FAR, dtype=np.int64)
+        borders, ends = np.flatnonzero(text == BORDER), first + 2 * (self.budgets[items] + 1)
+        row = lambda place: np.searchsorted(borders, np.clip(place, 0, len(text)))
+        for item in np.unique(items):
+            left, limit = np.flatnonzero(items == item), 16
+            while len(left):
+                for k in left:
+                    result[:, k] = self._align_band(text, int(item), int(first[k]), limit)
+                found = row(result[1, left[result[0, left] < FAR]])
+                settled = (row(first[left]) == row(ends[left])) & np.isin(row(first[left]), found)
+                left = left[(result[0, left] == FAR) & ~settled & (limit < self.budgets[item])]
+                limit *= 4
+        return result
+
+    def _align_band(self, text: np.ndarray, item: int, first: int, limit: int) -> tuple[int, int, int]:
+        """Edit by edit, up to ``limit``: how far into the item each diagonal of the band gets with so many edits."""
+        length, budget = int(self.lengths[item]), int(self.budgets[item])
+        wanted = np.append(self.codes[self.firsts[item]:self.firsts[item] + length], BORDER - np.uint32(1))
+        padded = np.append(text, BORDER)
+        begins = first + np.arange(2 * (budget + 1))
+        reach, origin = np.zeros(len(begins), dtype=np.int64), np.arange(len(begins))
+
+        def char(at: np.ndarray) -> np.ndarray:
+            return padded[np.where((at >= 0) & (at < len(text)), at, len(text))]
+
+        for edits in range(min(budget, limit) + 1):
+            going = np.flatnonzero(reach >= 0)
+            for _ in range(12):
+                going = going[char(begins[going] + reach[going]) == wanted[reach[going]]]
+                reach[going] += 1
+            # What still matches after some characters is rarely chance and goes on for long.
+            for k in going:
+                reach[k] += _equal_prefix(padded[begins[k] + reach[k]:], wanted[reach[k]:])
+            done = np.flatnonzero(reach == length)
+            if len(done):
+                best = done[origin[done].argmin()]
+                return edits, first + int(origin[best]), int(begins[best]) + length
+            # Replace a character, skip one of the text (next diagonal) or one of the item (previous diagonal).
+            free = (reach >= 0) & (char(begins + reach) != BORDER)
+            ways = np.full((3, len(reach)), -1, dtype=np.int64)
+            ways[0, free] = reach[free] + 1
+            ways[1, 1:] = np.where(free, reach, -1)[:-1]
+            ways[2, :-1] = np.where(reach >= 0, reach + 1, -1)[1:]
+            choice = ways.argmax(axis=0)
+            reach = ways.max(axis=0)
+            origin = origin[np.clip(np.arange(len(reach)) + np.array([0, -1, 1])[choice], 0, len(reach) - 1)]
+        return FAR, first, first
+
     def matches(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """``(text, item, edits, first_word, last_word)``, the best match of each text and item."""
         text_starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         codes = _codes("\0".join(texts)).copy()
         codes[text_starts[1:-1] - 1] = BORDER
+        if not self.ids:
+            return []
         items, first = self.bands(codes)
         if not len(items):
             return []
@@ -144,8 +231,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = 8, edit_rate: flo
     Case and white space are ignored. An item is found where some stretch of the
     text differs from the whole item in at most ``edit_rate`` of its characters;
     the best such stretch is reported by the numbers of its first and last word,
-    from 0. Items that are null or shorter than ``q`` characters are not searched
-    for, null texts match nothing, and repeated rows each give their own matches.
+    from 0. Items may have any length; empty and null ones are not searched for, null
+    texts match nothing, and repeated rows each give their own matches.
     A benchmark too large for one pass is searched in blocks of bounded size.
     """
     spark = docs.sparkSession
