@@ -4,7 +4,8 @@ Markup is stripped so that every block element becomes one line. Text lengths
 are summed over sliding windows of lines: the sum surges where text begins and
 dives where it ends, and all text between a surge and its dive is kept, with the
 short lines directly before it. Links weigh nothing, and lines inside menus,
-forms, notices and the like are left out X"""
+forms, notices and the like are left out, unless nearly all text of the page is there.
+"""
 
 from __future__ import annotations
 
@@ -34,8 +35,19 @@ SPACES = frozenset("br img td th wbr".split())
 ARTICLES = frozenset(("article", "main"))
 # Elements that never hold article text; a header may hold the title where it stands inside an article.
 ASIDE = frozenset("nav header footer aside form button menu dialog".split())
-# Words in class names, ids and roles that mark such elements.
-ASIDE_NAMES = re.compile(
+# A class, id or role marks such an element if it is made of these words ...
+ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments complementary "
+    "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo related "
+    "replies respond share sharing sidebar social sponsored subscribe toolbar widget".split())
+# ... and of these, which say where or what kind of box it is. Other words tell of a subject, as in "social-impact".
+BOX_WORDS = frozenset(
+    "area articles bar block bottom box buttons consent container content form global header inner item left links list "
+    "main media mobile outer page pages panel post posts primary reader right secondary section signup site stories "
+    "thread top user wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|"
     r"footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|"
     r"sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])", re.IGNORECASE)
@@ -48,31 +60,67 @@ WINDOW = 3
 SURGE = 80
 
 
+def _names_aside(attributes: str) -> bool:
+    for name in " ".join(map("".join, NAMES.findall(attributes))).split():
+        words = {word.lower() for word in NAME_PARTS.findall(name)}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | BOX_WORDS:
+            return True
+    return False
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE and not (tag == "header" and in_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return tag == "article" and any(ASIDE_NAMES.search("".join(m)) for m in NAMES.findall(attributes))
-    return any(ASIDE_NAMES.search("".join(m)) for m in NAMES.findall(attributes))
+    # The name of a heading is a link target made from its text.
+    return bool(attributes) and tag not in ("html", "body", "main") and tag not in HEADINGS and _names_aside(attributes)
+
+
+class _Asides:
+    """The menus, forms, notices and the like that are open at a place of the page."""
+
+    def __init__(self):
+        self.open: list[list] = []
+        self.count = 0
+
+    def begin(self, tag: str) -> None:
+        self.count += 1
+        self.open.append([tag, 1, self.count])
+
+    def follow(self, tag: str, ends: bool) -> bool:
+        """Take note of a tag; true if it ends an aside."""
+        for k, (aside, depth, _) in enumerate(self.open):
+            if tag == aside:
+                # Paragraphs and list items also end where the next one begins.
+                depth = depth - 1 if ends else 0 if tag in ("p", "li") else depth + 1
+            elif aside == "p" and tag in BLOCKS:
+                depth = 0
+            self.open[k][1] = depth
+            if not depth:
+                del self.open[k:]
+                return ends and tag == aside
+        return False
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """``(text, characters outside links, inside an article)`` of every block with text, asides left out."""
-    lines: list[tuple[str, int, bool]] = []
+    """``(text, characters outside links, inside an article)`` of every block with text, asides left out.
+
+    Elements that look like asides and hold nearly all text wrap the page, and stay.
+    """
+    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
     parts: list[str] = []
-    linked = in_link = articles = 0
-    aside, depth, at = "", 0, 0
+    linked = in_link = articles = at = 0
+    asides, skipped = _Asides(), _Asides()
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), articles > 0))
+            lines.append((text, max(0, len(text) - linked), articles > 0, tuple(number for *_, number in asides.open)))
         parts.clear()
         linked = 0
 
     for match in MARKUP.finditer(page):
-        if not depth and match.start() > at:
+        if not skipped.open and match.start() > at:
             parts.append(page[at:match.start()])
             linked += in_link and match.start() - at
         at = match.end()
@@ -80,32 +128,35 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if not tag:
             continue
         ends = bool(match["end"])
-        if depth:
-            # Paragraphs and list items also end where the next one begins.
-            if tag == aside:
-                depth = depth - 1 if ends else 0 if tag in ("p", "li") else depth + 1
-            elif aside == "p" and tag in BLOCKS:
-                depth = 0
-            if depth or tag == aside and ends:
-                continue
+        # Inline asides are cut out of their line.
+        if skipped.open and (skipped.follow(tag, ends) or skipped.open):
+            continue
         if tag in BLOCKS:
             close()
         elif tag in SPACES:
             parts.append(" ")
+        if asides.open and asides.follow(tag, ends):
+            continue
         if tag == "a":
             in_link = 0 if ends else 1
+        if not ends and tag not in VOID and _is_aside(tag, match["attributes"], articles > 0):
+            if tag in BLOCKS:
+                asides.begin(tag)
+            else:
+                parts.append(" ")
+                skipped.begin(tag)
         elif tag in ARTICLES:
             articles = max(0, articles + (-1 if ends else 1))
-        if not ends and tag not in VOID and _is_aside(tag, match["attributes"], articles > (tag == "article")):
-            if tag in ARTICLES:
-                articles -= 1
-            if tag not in BLOCKS:
-                parts.append(" ")
-            aside, depth = tag, 1
-    if not depth:
+    if not skipped.open:
         parts.append(page[at:])
     close()
-    return lines
+
+    weights: dict[tuple[int, ...], int] = {}
+    for _, free, _, within in lines:
+        weights[within] = weights.get(within, 0) + free
+    heaviest = max(weights, key=weights.get, default=())
+    wraps = 2 * weights.get(heaviest, 0) > sum(weights.values()) and 4 * weights.get((), 0) < weights[heaviest]
+    return [(text, free, inside) for text, free, inside, within in lines if set(within) <= set(heaviest if wraps else ())]
 
 
 def _runs(weights: list[int], lengths: list[int]) -> Iterator[range]:
@@ -140,7 +191,9 @@ def main_text(page: str | None) -> str:
     # Inside a marked article even a short line surges; text outside of it has to by its own length.
     articles = [length + SURGE + 1 if inside else 0 for length, inside in zip(lengths, marks)]
     others = [0 if inside else length for length, inside in zip(lengths, marks)]
-    kept = sorted({k for weights in (articles, others) for run in _runs(weights, lengths) for k in run})
+    # The short lines before a run belong to it only on its side of the mark.
+    inner, outer = ([length if inside == side else 0 for length, inside in zip(lengths, marks)] for side in (True, False))
+    kept = sorted({k for weights, near in ((articles, inner), (others, outer)) for run in _runs(weights, near) for k in run})
     if not kept:
         # A page without any surge is short throughout; all its text outside links is kept.
         texts = [k for k, length in enumerate(lengths) if length]
