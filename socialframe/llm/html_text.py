@@ -83,8 +83,9 @@ class _Asides:
         self.count = 0
 
     def begin(self, tag: str) -> None:
+        """Open an aside. Those that are one by their tag have the number 0, as they never wrap a page."""
         self.count += 1
-        self.open.append([tag, 1, self.count])
+        self.open.append([tag, 1, self.count if tag == "form" or tag not in ASIDE else 0])
 
     def follow(self, tag: str, ends: bool) -> bool:
         """Take note of a tag; true if it ends an aside."""
@@ -101,21 +102,22 @@ class _Asides:
         return False
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """``(text, characters outside links, inside an article)`` of every block with text, asides left out.
+def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """``(text, characters outside links, inside an article, heading)`` of every block with text, asides left out.
 
-    Elements that look like asides and hold nearly all text wrap the page, and stay.
+    Forms and elements named like asides that hold nearly all text wrap the page, and stay.
     """
-    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+    lines: list[tuple[str, int, bool, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     linked = in_link = articles = at = 0
-    asides, skipped = _Asides(), _Asides()
+    heading, asides, skipped = False, _Asides(), _Asides()
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), articles > 0, tuple(number for *_, number in asides.open)))
+            within = tuple(number for *_, number in asides.open)
+            lines.append((text, max(0, len(text) - linked), articles > 0, heading, within))
         parts.clear()
         linked = 0
 
@@ -133,6 +135,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             continue
         if tag in BLOCKS:
             close()
+            heading = not ends and tag in HEADINGS
         elif tag in SPACES:
             parts.append(" ")
         if asides.open and asides.follow(tag, ends):
@@ -152,11 +155,12 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     close()
 
     weights: dict[tuple[int, ...], int] = {}
-    for _, free, _, within in lines:
+    for _, free, _, _, within in lines:
         weights[within] = weights.get(within, 0) + free
-    heaviest = max(weights, key=weights.get, default=())
-    wraps = 2 * weights.get(heaviest, 0) > sum(weights.values()) and 4 * weights.get((), 0) < weights[heaviest]
-    return [(text, free, inside) for text, free, inside, within in lines if set(within) <= set(heaviest if wraps else ())]
+    wrappers = max((within for within in weights if all(within)), key=weights.get, default=())
+    weight = weights.get(wrappers, 0)
+    kept = set(wrappers if 2 * weight > sum(weights.values()) and 4 * weights.get((), 0) < weight else ())
+    return [line[:4] for line in lines if kept.issuperset(line[4])]
 
 
 def _runs(weights: list[int], lengths: list[int]) -> Iterator[range]:
@@ -183,17 +187,17 @@ def _runs(weights: list[int], lengths: list[int]) -> Iterator[range]:
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; an empty string where there is none."""
     lines = page_lines(page or "")
-    lengths = [0 if SMALL_PRINT.match(text) and not inside else free for text, free, inside in lines]
-    marks = [inside for _, _, inside in lines]
+    lengths = [0 if SMALL_PRINT.match(text) and not inside else free for text, free, inside, _ in lines]
+    marks = [inside for _, _, inside, _ in lines]
     # Marks around little of the text belong to teasers and the like, and do not count.
     if 2 * sum(compress(lengths, marks)) < sum(lengths):
         marks = [False] * len(lines)
     # Inside a marked article even a short line surges; text outside of it has to by its own length.
     articles = [length + SURGE + 1 if inside else 0 for length, inside in zip(lengths, marks)]
     others = [0 if inside else length for length, inside in zip(lengths, marks)]
-    # The short lines before a run belong to it only on its side of the mark.
-    inner, outer = ([length if inside == side else 0 for length, inside in zip(lengths, marks)] for side in (True, False))
-    kept = sorted({k for weights, near in ((articles, inner), (others, outer)) for run in _runs(weights, near) for k in run})
+    # The short lines before a run belong to it only on its side of the mark, but for a title right before an article.
+    inner = [length if inside or heading else 0 for length, inside, (*_, heading) in zip(lengths, marks, lines)]
+    kept = sorted({k for weights, near in ((articles, inner), (others, others)) for run in _runs(weights, near) for k in run})
     if not kept:
         # A page without any surge is short throughout; all its text outside links is kept.
         texts = [k for k, length in enumerate(lengths) if length]
