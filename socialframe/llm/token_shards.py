@@ -4,8 +4,8 @@ Documents are tokenized and packed into sequences of one length. A keyed
 permutation, a Feistel network that is walked again while it leaves the range,
 gives every sequence its own slot in a random training order without a table of
 random numbers. Slots are cut into ranges, and each range becomes one file of
-equally long records in slot order, so training reads files from start to end
-and can resume at any record.
+equally long records in slot order. An index stores at which step of the training
+each file begins, so training reads files from start to end and can resume at any step.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from socialframe.llm.batches import open_folder, text_slices
+from socialframe.session import SavedTable
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 4
+# Folder with the index beside the shards.
+INDEX = "index"
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -103,16 +106,16 @@ def pack_sequences(docs: DataFrame, ranks_path: str, length: int, end_id: int, i
 
 def write_shards(docs: DataFrame, folder: str, ranks_path: str, length: int = 2048, shard_sequences: int = 4096,
                  key: int = 1, end_id: int = 50256, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the shards under ``folder`` and return ``(slot, shard, place, first_doc, n_tokens)`` of every sequence.
+    """Write the shards under ``folder`` and return ``(step, slot, shard, place, first_doc, n_tokens)`` of every sequence.
 
     Slots come from one range with room for every sequence that the documents
     could give, so none is counted beforehand and the tokens are stored just
-    once, on their way to the shards. Reading the shards by number, each from
-    start to end, follows the slots. A shard has about ``shard_sequences``
+    once, on their way to the shards. ``step`` counts the sequences in slot order
+    from 0, which is the order of the shards by number, each from start to end;
+    ``read_steps`` starts at any of them. A shard has about ``shard_sequences``
     records of ``2 * length`` bytes, little-endian two-byte ids, and the record
     at ``place`` begins at byte ``place * 2 * length``. A null text counts as
-    empty. The files are written when the returned rows are computed; a retried
-    task writes the same bytes under the same name.
+    empty. A retried task writes the same bytes under the same name.
     """
     text = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     n_bytes, n_docs = docs.agg(F.coalesce(F.sum(text), F.lit(0)), F.count(F.lit(1))).first()
@@ -157,8 +160,31 @@ def write_shards(docs: DataFrame, folder: str, ranks_path: str, length: int = 20
         finish()
 
     dealt = sequences.mapInArrow(deal, "shard long, slot long, first_doc long, n_tokens int, tokens binary")
-    ordered = dealt.repartition(n_shards, "shard").sortWithinPartitions("shard", "slot")
-    return ordered.mapInArrow(write, "slot long, shard long, place long, first_doc long, n_tokens int")
+    ordered = dealt.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
+    rows = SavedTable(ordered.mapInArrow(write, "slot long, shard long, place long, first_doc long, n_tokens int"),
+                      "shard-records").df
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    index = rows.groupBy("shard").agg(F.count(F.lit(1)).alias("records")).withColumn(
+        "first_step", F.coalesce(F.sum("records").over(before), F.lit(0)))
+    index.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{INDEX}")
+    starts = docs.sparkSession.read.schema("shard long, records long, first_step long").parquet(f"{folder}/{INDEX}")
+    return rows.join(starts, "shard").select((F.col("first_step") + F.col("place")).alias("step"), "slot", "shard", "place",
+                                             "first_doc", "n_tokens")
+
+
+def read_steps(folder: str, first_step: int = 0, length: int = 2048) -> Iterator[np.ndarray]:
+    """The sequences in training order from a step on. Whole records are read one after the other."""
+    import pyarrow.dataset as ds
+
+    files, target = open_folder(folder)
+    index = ds.dataset(f"{target}/{INDEX}", filesystem=files, format="parquet").to_table().sort_by("first_step")
+    starts = index["first_step"].to_numpy()
+    at = max(0, int(np.searchsorted(starts, first_step, side="right")) - 1)
+    for shard, start in zip(index["shard"].to_pylist()[at:], starts[at:]):
+        with files.open_input_stream(f"{target}/{shard:06d}.bin", compression=None) as file:
+            file.read(2 * length * max(0, first_step - int(start)))
+            while record := file.read(2 * length):
+                yield np.frombuffer(record, dtype="<u2")
 
 
 def read_sequence(folder: str, shard: int, place: int, length: int = 2048) -> np.ndarray:

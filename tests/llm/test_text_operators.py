@@ -355,3 +355,16 @@ def test_shards_hold_every_token_once(docs, texts, tmp_path):
     assert sorted(found) == expected
     order = [r.slot for r in sorted(rows, key=lambda r: (r.shard, r.place))]
     assert order == sorted(order)
+
+
+@needs_tokenizers
+def test_training_resumes_at_any_step(docs, no_docs, tmp_path):
+    path, folder = tokenizer_file("byte_bpe_50k.tiktoken"), str(tmp_path / "shards")
+    rows = sorted(token_shards.write_shards(docs, folder, path, length=64, shard_sequences=50).collect())
+    assert [r.step for r in rows] == list(range(len(rows))) and len({r.shard for r in rows}) > 3
+    whole = [s.tolist() for s in token_shards.read_steps(folder, length=64)]
+    assert whole == [token_shards.read_sequence(folder, r.shard, r.place, length=64).tolist() for r in rows]
+    for step in (1, 37, len(rows) // 2, len(rows) - 1, len(rows)):
+        assert [s.tolist() for s in token_shards.read_steps(folder, step, length=64)] == whole[step:]
+    empty = str(tmp_path / "none")
+    assert token_shards.write_shards(no_docs, empty, path).count() == 0 and not list(token_shards.read_steps(empty))
