@@ -138,3 +138,25 @@ def state_friend_flows(lists: DataFrame, states: DataFrame) -> DataFrame:
              .join(state("user_b", "t"), "user_b", "left").na.fill("", ["s", "t"]))
     return (pairs.groupBy(F.least("s", "t").alias("state_a"), F.greatest("s", "t").alias("state_b"))
             .agg(F.count(F.lit(1)).alias("n_friendships"), F.count_if("reciprocal").alias("n_mutual")))
+
+
+def birthday_reminders(lists: DataFrame, profiles: DataFrame, first_day: str = "2025-02-25", days: int = 7) -> DataFrame:
+    """Birthdays of listed friends in the ``days`` days (365 at most) from ``first_day``.
+
+    Returns ``user_id, friend_id, friend_name, birthday, turns`` for each user who lists
+    the friend. Someone born on 29 February has their birthday on the 28th in other
+    than leap years. Users are not reminded of themselves.
+    """
+    if not 0 <= days <= 365:
+        raise ValueError("days must be between 0 and 365")
+    start = F.to_date(F.lit(first_day))
+    # Whole years after the date of birth end on 28 February where there is no 29th.
+    age = F.explode(F.array(*(F.year(start) + k - F.year("birth_date") for k in (0, 1)))).alias("turns")
+    birthday = F.add_months("birth_date", 12 * F.col("turns"))
+    soon = (profiles.where(F.col("birth_date").isNotNull())
+            .select(F.col("user_id").alias("dst"), F.col("name").alias("friend_name"), "birth_date", age)
+            .withColumn("birthday", birthday)
+            .where((F.col("turns") > 0) & (F.col("birthday") >= start) & (F.col("birthday") < F.date_add(start, days))))
+    return (friend_edges(lists).where("src <> dst").join(spread(soon), "dst")
+            .select(F.col("src").alias("user_id"), F.col("dst").alias("friend_id"), "friend_name", "birthday",
+                    F.col("turns").cast("bigint").alias("turns")))

@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["output"] = out
     for name, value in _pairs(args.param).items():
         annotation = str(params[name].annotation)
-        kwargs[name] = int(value) if "int" in annotation else value
+        kwargs[name] = int(value) if "int" in annotation else float(value) if "float" in annotation else value
     spark = build_session(f"socialframe-{args.job}", args.master)
     fn(spark, **kwargs)
     return 0

@@ -13,16 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialframe.operators import algorithms, backtests, erasure
 from socialframe.operators import business as biz
 from socialframe.operators import graph
 from socialframe.operators import profiles as prof
 from socialframe.operators.ranking import positions_within
+from socialframe.operators.review_times import dated_reviews
 from socialframe.sources.business import business_lines_rejects, read_businesses
-from socialframe.sources.events import read_pair_requests
+from socialframe.sources.events import read_friend_events, read_pair_requests
 from socialframe.sources.friends import friend_lines_rejects, read_friend_lists
 from socialframe.sources.lines import read_lines
 from socialframe.sources.pairs import pair_lines_rejects, read_pair_lists
-from socialframe.sources.profiles import profile_lines_rejects, read_profiles
+from socialframe.sources.profiles import profile_lines_rejects, read_profiles, valid_profile_lines
 from socialframe.sources.reviews import merge_reviews, read_review_table, read_reviews, review_lines_rejects
 from socialframe.sources.writers import keyed_text_lines, write_keyed_text, write_tsv
 
@@ -185,3 +187,71 @@ def export_friend_lists_job(spark: SparkSession, friend_lines: str, output: str)
     result = lines.join(places, "user_id").select("position", "user_id", "line")
     result.orderBy("position").select("line").write.mode("overwrite").text(output)
     return result
+
+
+def birthday_reminders_job(spark: SparkSession, friend_lines: str, profile_lines: str, output: str,
+                           first_day: str = "2025-02-25", days: int = 7) -> DataFrame:
+    """Birthdays of listed friends in the coming days, saved as ``user<TAB>friend<TAB>name<TAB>birthday<TAB>age``."""
+    result = prof.birthday_reminders(read_friend_lists(read_lines(spark, friend_lines)),
+                                     read_profiles(read_lines(spark, profile_lines)), first_day, days)
+    write_tsv(result, output, mode="overwrite")
+    return result
+
+
+def campaign_seeds_job(spark: SparkSession, friend_lines: str, output: str, k: int = 20) -> DataFrame:
+    """The ``k`` users who together reach the most people, saved as ``rank<TAB>user<TAB>new<TAB>reached``."""
+    result = algorithms.campaign_seeds(read_friend_lists(read_lines(spark, friend_lines)), k)
+    write_tsv(result, output, mode="overwrite")
+    return result
+
+
+def recommendation_backtest_job(spark: SparkSession, review_lines: str, review_times: str, output: str,
+                                split_time: str = "2024-10-01 00:00:00+00:00", k: int = 10, n_related: int = 20,
+                                liked: float = 4.0) -> DataFrame:
+    """Recommend businesses from the reviews before ``split_time`` and count what the later ones confirm.
+
+    The two parts are saved as tables ``earlier`` and ``later`` under ``output``, the counts
+    per reviewer as text in ``hits``. A rerun replaces them.
+    """
+    dated = dated_reviews(read_reviews(read_lines(spark, review_lines)), spark.read.parquet(review_times))
+    is_earlier = F.col("posted_at") < F.to_timestamp(F.lit(split_time))
+    for part, rows in (("earlier", dated.where(is_earlier)), ("later", dated.where(~is_earlier))):
+        rows.write.mode("overwrite").parquet(f"{output}/{part}")
+    result = backtests.recommendation_hits(*(spark.read.schema(dated.schema).parquet(f"{output}/{part}")
+                                             for part in ("earlier", "later")), k, n_related, liked)
+    write_tsv(result, f"{output}/hits", mode="overwrite")
+    return result
+
+
+def friend_suggestion_backtest_job(spark: SparkSession, friend_lines: str, new_friendships: str, output: str,
+                                   k: int = 10) -> DataFrame:
+    """How many friend suggestions of each rank became friendships, saved as text."""
+    result = backtests.friend_suggestion_hits(read_friend_lists(read_lines(spark, friend_lines)),
+                                              spark.read.parquet(new_friendships), k)
+    write_tsv(result, output, mode="overwrite")
+    return result
+
+
+def erase_users_job(spark: SparkSession, erasure_requests: str, friend_lines: str, profile_lines: str, mutual_lines: str,
+                    pair_requests: str, friend_events: str, new_friendships: str, output: str) -> DataFrame:
+    """Write every table without the users who asked to be erased, and count what each of them had.
+
+    The tables ``friend_lists``, ``profiles``, ``pair_lists``, ``pair_requests``, ``friend_events``
+    and ``new_friendships`` go under ``output``, with the counts in ``report``. A rerun replaces them.
+    """
+    erased = erasure.erased_users(spark.read.parquet(erasure_requests))
+    profiles, lists = read_lines(spark, profile_lines), read_friend_lists(read_lines(spark, friend_lines))
+    pairs, requests = read_pair_lists(read_lines(spark, mutual_lines)), read_pair_requests(spark, pair_requests)
+    events, added = read_friend_events(spark, friend_events), spark.read.parquet(new_friendships)
+    report = erasure.erasure_report(erased, valid_profile_lines(profiles), lists, pairs, requests, events, added)
+    tables = {
+        "friend_lists": erasure.without_listed(erasure.without_rows_of(lists, erased, "user_id"), erased, ["user_id"], "friends"),
+        "profiles": erasure.without_rows_of(read_profiles(profiles), erased, "user_id"),
+        "pair_lists": erasure.without_listed(erasure.without_rows_of(pairs, erased, *PAIR_KEY), erased, PAIR_KEY, "mutual"),
+        "pair_requests": erasure.without_rows_of(requests, erased, *PAIR_KEY),
+        "friend_events": erasure.without_rows_of(events, erased, "user_id", "friend_id"),
+        "new_friendships": erasure.without_rows_of(added, erased, "user_id", "friend_id"),
+        "report": report}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{output}/{name}")
+    return report

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from socialframe.operators import adjusted
 from socialframe.operators import algorithms as algo
 from socialframe.operators import approx
+from socialframe.operators import backtests
 from socialframe.operators import business as biz
 from socialframe.operators import graph
 from socialframe.operators import models
 from socialframe.operators import profiles as prof
 from socialframe.operators import recommend
+from socialframe.operators import review_times
 from socialframe.plans import jobs
 from socialframe.plans import tables as t
 from socialframe.sources import business as business_src
@@ -429,3 +432,43 @@ def reciprocation_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_category_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.business_category_clusters(t.businesses(spark, folder))
+
+
+# Reviews over time, and how well recommendations would have done
+
+def business_rating_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return review_times.business_rating_trends(t.dated_reviews(spark, folder))
+
+
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return review_times.review_bursts(t.dated_reviews(spark, folder))
+
+
+def reviewer_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return adjusted.reviewer_adjusted_ratings(t.reviews(spark, folder))
+
+
+def recommendation_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.recommendation_backtest_job(spark, t.table_path(folder, "review_lines"), t.table_path(folder, "review_times"),
+                                            scratch_path(spark, "recommendation-backtest"))
+
+
+def friend_suggestion_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return backtests.friend_suggestion_hits(t.friend_lists(spark, folder),
+                                            spark.read.parquet(t.table_path(folder, "new_friendships")))
+
+
+# Work on the users of the network
+
+def birthday_reminders_job(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.birthday_reminders(t.friend_lists(spark, folder), t.profiles(spark, folder))
+
+
+def campaign_seeds_job(spark: SparkSession, folder: str) -> DataFrame:
+    return algo.campaign_seeds(t.friend_lists(spark, folder))
+
+
+def erase_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("erasure_requests", "friend_lines", "profile_lines", "mutual_lines", "pair_requests", "friend_events",
+             "new_friendships")
+    return jobs.erase_users_job(spark, *(t.table_path(folder, name) for name in names), scratch_path(spark, "erased"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from socialframe.operators import review_times
 from socialframe.sources.business import read_businesses
 from socialframe.sources.events import read_friend_events, read_pair_requests
 from socialframe.sources.friends import read_friend_lists
@@ -57,3 +58,7 @@ def pair_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def friend_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_friend_events(spark, table_path(folder, "friend_events"))
+
+
+def dated_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return review_times.dated_reviews(reviews(spark, folder), spark.read.parquet(table_path(folder, "review_times")))

@@ -20,11 +20,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialframe.functions.text import utc_day
 from socialframe.operators.graph import common_friends
 from socialframe.session import SavedTable
 from socialframe.sources.events import FRIEND_EVENTS_SCHEMA
 from socialframe.sources.stored import StoredTable
-from socialframe.streaming.runs import run_available, run_updates, utc_day
+from socialframe.streaming.runs import run_available, run_updates
 
 LATE_AFTER_MICROS = 3_600 * 1_000_000
 

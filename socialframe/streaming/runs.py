@@ -32,9 +32,3 @@ def run_updates(stream: DataFrame, stored: StoredTable, changes: Callable[[DataF
         stored.compact(spark, table)
 
     run_available(stream, handle, checkpoint)
-
-
-def utc_day(ts: Column | str) -> Column:
-    """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
