@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from socialframe.operators.components import component_of_nodes
+from socialframe.operators.joins import spread
 from socialframe.session import SavedTable
 
 SHINGLE_SEED = 42
@@ -99,7 +100,7 @@ def links(distinct: DataFrame, max_bits: int = 2, block_limit: int = 64) -> Data
     blocks = distinct.select("fingerprint", "node", F.explode(masks).alias("block")).select(
         "fingerprint", "node", "block.part", "block.key")
     sizes = (blocks.groupBy("part", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
-    shared = SavedTable(blocks.join(sizes, ["part", "key"]), "simhash-blocks").df
+    shared = SavedTable(blocks.join(spread(sizes), ["part", "key"]), "simhash-blocks").df
 
     small = shared.where(F.col("members") <= block_limit)
     left, right = small.alias("l"), small.alias("r")
@@ -136,7 +137,7 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     components = component_of_nodes(links(distinct, max_bits), "a", "b")
     groups = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(spread(groups), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
