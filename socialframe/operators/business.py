@@ -207,9 +207,7 @@ def co_reviewed_businesses(reviews: DataFrame, min_common: int = 2) -> DataFrame
     """Business pairs ``business_a < business_b`` reviewed by at least ``min_common`` same reviewers.
 
     Each reviewer's distinct businesses are paired through a join on the
-    reviewer; adaptive execution splits the partitions of very active
-    reviewers on both sides, and the pair counts are combined before the
-    shuffle.
+    reviewer, and the pair counts are combined before the shuffle.
     """
     distinct = reviews.select("reviewer_id", "business_id").distinct()
     # A business with fewer reviewers than that cannot share enough of them with any other.
