@@ -186,7 +186,11 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
     windows = candidate_windows(source, window_words, cells, bitmap)
     first = (windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
              .where("first_id < last_id").drop("last_id"))
-    repeats = (windows.join(first, "hash").where("doc_id > first_id")
+    # Joined on a key of its own: the grouped rows are then shuffled anew, and only a join with both sides
+    # fresh from a shuffle can split the windows of a passage that very many documents share.
+    key = F.bitwise_not("hash").alias("key")
+    repeats = (windows.select(key, "doc_id", "text_key", "start").join(first.select(key, "first_id"), "key")
+               .where("doc_id > first_id")
                .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
 
     names = docs.columns
