@@ -180,18 +180,18 @@ def test_benchmark_search_matches_full_alignment(spark, no_docs):
         rows.append((k, f"{random_words(rng, 20)}\n {''.join(copy).upper()} {random_words(rng, 9)}", "", ""))
     docs = spark.createDataFrame([*rows, (90, None, "", ""), (91, "", "", "")], SCHEMA)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    index = decontaminate.Items([i for i in items if i[1]], 8, 0.1)
-    budgets = dict(zip(index.ids, index.budgets.tolist()))
     expected = {}
     for doc_id, text, *_ in rows:
-        for item_id, item in items[:10]:
+        for item_id, item in [i for i in items if i[1]]:
             edits = edits_within(decontaminate.normalise(item), decontaminate.normalise(text))
-            if edits <= budgets.get(item_id, -1):
+            if edits <= len(decontaminate.normalise(item)) // 10:
                 expected[doc_id, item_id] = edits
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_leaks(docs, benchmark).collect()}
-    assert found == expected and expected
-    kept = {r.doc_id for r in decontaminate.drop_leaking(docs, benchmark).collect()}
-    assert kept == {r[0] for r in rows} - {d for d, _ in expected} | {90, 91}
+    assert found == expected and {11} < {item_id for _, item_id in expected}
+    for wanted in (benchmark, benchmark.where("item_id < 10")):
+        ids = {r.item_id for r in wanted.collect()}
+        kept = {r.doc_id for r in decontaminate.drop_leaking(docs, wanted).collect()}
+        assert kept == {r[0] for r in rows} - {d for d, i in expected if i in ids} | {90, 91}
     assert decontaminate.find_leaks(no_docs, benchmark).count() == 0
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
