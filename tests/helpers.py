@@ -43,3 +43,22 @@ def first_difference(left: Counter, right: Counter, n: int = 5) -> str:
     only_left = list((left - right).items())[:n]
     only_right = list((right - left).items())[:n]
     return f"only in first: {only_left}\nonly in second: {only_right}"
+
+
+def shuffled_bytes(df) -> int:
+    """Run ``df`` and add up the size of the rows that the exchanges of its final plan wrote."""
+    df.collect()
+
+    def total(node) -> int:
+        inner = node.getClass().getSimpleName()
+        if inner == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if inner.endswith("QueryStageExec"):
+            return total(node.plan())
+        if inner == "ReusedExchangeExec":
+            return 0
+        size = node.metrics().get("dataSize")
+        children = node.children()
+        return (size.get().value() if size.isDefined() else 0) + sum(total(children.apply(i)) for i in range(children.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
