@@ -50,3 +50,11 @@ def test_the_top_pairs_take_no_more_than_the_counts(ring):
     top = graph.max_mutual_pairs(counts)
     assert shuffled_rows(top) < 8000 * 40 * 3 / 4
     assert {(r.user_a, r.user_b) for r in top.collect()} == {(a, b) for a in friends for b in friends[a] if a < b and (b - a) % 400 in (1, 399)}
+
+
+def test_one_way_friends_and_users_who_list_themselves_can_be_shared(spark):
+    """Made-up lists: 1 and 2 list each other, 1 also lists themself, and 9 lists only 1."""
+    friends = {1: [1, 2, 3, 9], 2: [1, 3, 9], 3: [2], 9: [1]}
+    lists = spark.createDataFrame(list(friends.items()), "user_id long, friends array<long>")
+    got = {(r.user_a, r.user_b): r.mutual for r in graph.mutual_friends_all_edges(lists).collect()}
+    assert got == {(1, 2): [1, 3, 9], (1, 3): [], (1, 9): [1], (2, 3): [], (2, 9): []}
