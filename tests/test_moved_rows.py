@@ -52,6 +52,16 @@ def test_the_top_pairs_take_no_more_than_the_counts(ring):
     assert {(r.user_a, r.user_b) for r in top.collect()} == {(a, b) for a in friends for b in friends[a] if a < b and (b - a) % 400 in (1, 399)}
 
 
+def test_a_popular_user_adds_no_row_per_fan_and_friend(ring, spark):
+    """The made-up ring, with a user 1000 whom everybody lists and who lists everybody."""
+    lists, friends = ring
+    star = lists.selectExpr("user_id", "concat(friends, array(1000L)) AS friends").union(
+        spark.createDataFrame([(1000, sorted(friends))], lists.schema))
+    counts = graph.mutual_friend_counts(star)
+    assert shuffled_rows(counts) < 8400 * 41 * 3 / 4
+    assert {r.n_mutual for r in counts.where("user_b = 1000").collect()} == {40}
+
+
 def test_one_way_friends_and_users_who_list_themselves_can_be_shared(spark):
     """Made-up lists: 1 and 2 list each other, 1 also lists themself, and 9 lists only 1."""
     friends = {1: [1, 2, 3, 9], 2: [1, 3, 9], 3: [2], 9: [1]}
