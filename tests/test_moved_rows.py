@@ -68,3 +68,5 @@ def test_one_way_friends_and_users_who_list_themselves_can_be_shared(spark):
     lists = spark.createDataFrame(list(friends.items()), "user_id long, friends array<long>")
     got = {(r.user_a, r.user_b): r.mutual for r in graph.mutual_friends_all_edges(lists).collect()}
     assert got == {(1, 2): [1, 3, 9], (1, 3): [], (1, 9): [1], (2, 3): [], (2, 9): []}
+    alike = {(r.user_a, r.user_b): r.similarity for r in graph.friend_similarity(lists).collect()}
+    assert alike == {(1, 2): 3 / 4, (1, 9): 1 / 4, (2, 3): 0.0}
