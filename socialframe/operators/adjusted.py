@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialframe.operators.business import _numbered
+from socialframe.operators.joins import broadcast_if_small
 from socialframe.session import SavedTable
 
 
@@ -16,24 +18,24 @@ def reviewer_adjusted_ratings(reviews: DataFrame, damping: float = 5.0, toleranc
     times the squared offsets. They are found by turns, reviewers given businesses and
     the other way round; each turn averages what the other side leaves unexplained.
     Rounds end when no business moves by more than ``tolerance``, measured against how
-    fast the moves shrink.
+    fast the moves shrink. They work on numbers in place of the long ids.
     """
-    pairs = SavedTable(reviews.groupBy("reviewer_id", "business_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total")), "adjusted-pairs").df
+    pairs, _, names = _numbered(reviews.groupBy("reviewer_id", "business_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total")), "adjusted-pairs")
     mean = reviews.agg(F.avg("stars")).first()[0] or 0.0
 
     def offsets(side: str, other: str, known: DataFrame | None) -> DataFrame:
-        rows = pairs if known is None else pairs.join(known.select(other, "offset"), other)
+        rows = pairs if known is None else pairs.join(broadcast_if_small(known.select(other, "offset")), other)
         left = F.col("total") - F.col("n") * (F.lit(mean) + (F.lit(0.0) if known is None else F.col("offset")))
         return rows.groupBy(side).agg((F.sum(left) / (F.sum("n") + damping)).alias("offset"))
 
     # Saved after every half round, so joins see plain tables and can split a popular business.
-    businesses = SavedTable(offsets("business_id", "reviewer_id", None), "adjusted-businesses")
+    businesses = SavedTable(offsets("business", "reviewer", None), "adjusted-businesses")
     last_move = None
     while True:
-        reviewers = SavedTable(offsets("reviewer_id", "business_id", businesses.df), "adjusted-reviewers")
-        new = SavedTable(offsets("business_id", "reviewer_id", reviewers.df), "adjusted-businesses")
-        move = new.df.join(businesses.df.withColumnRenamed("offset", "old"), "business_id").agg(
+        reviewers = SavedTable(offsets("reviewer", "business", businesses.df), "adjusted-reviewers")
+        new = SavedTable(offsets("business", "reviewer", reviewers.df), "adjusted-businesses")
+        move = new.df.join(businesses.df.withColumnRenamed("offset", "old"), "business").agg(
             F.max(F.abs(F.col("offset") - F.col("old")))).first()[0] or 0.0
         reviewers.remove()
         businesses.remove()
@@ -43,6 +45,6 @@ def reviewer_adjusted_ratings(reviews: DataFrame, damping: float = 5.0, toleranc
         if move == 0 or (factor < 1 and move * factor / (1 - factor) < tolerance):
             break
         last_move = move
-    means = pairs.groupBy("business_id").agg(F.sum("n").alias("n_reviews"), (F.sum("total") / F.sum("n")).alias("avg_stars"))
-    return means.join(businesses.df, "business_id").select(
+    means = pairs.groupBy("business").agg(F.sum("n").alias("n_reviews"), (F.sum("total") / F.sum("n")).alias("avg_stars"))
+    return means.join(businesses.df, "business").join(names, "business").select(
         "business_id", "n_reviews", "avg_stars", (F.lit(mean) + F.col("offset")).alias("adjusted_stars"))

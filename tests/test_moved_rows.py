@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from socialframe.operators import graph
+from socialframe.operators import adjusted, algorithms, graph
+from socialframe.session import SavedTable
 
 
 def shuffled_rows(df) -> int:
@@ -70,3 +71,26 @@ def test_one_way_friends_and_users_who_list_themselves_can_be_shared(spark):
     assert got == {(1, 2): [1, 3, 9], (1, 3): [], (1, 9): [1], (2, 3): [], (2, 9): []}
     alike = {(r.user_a, r.user_b): r.similarity for r in graph.friend_similarity(lists).collect()}
     assert alike == {(1, 2): 3 / 4, (1, 9): 1 / 4, (2, 3): 0.0}
+
+
+@pytest.fixture
+def saved(monkeypatch):
+    """The tables that an algorithm stores on its way, as ``(label, columns, rows)``."""
+    tables = []
+
+    class Recorded(SavedTable):
+        def __init__(self, df, label):
+            super().__init__(df, label)
+            tables.append((label, dict(self.df.dtypes), self.df.count()))
+
+    for module in (adjusted, algorithms):
+        monkeypatch.setattr(module, "SavedTable", Recorded)
+    return tables
+
+
+def test_rounds_of_adjusted_ratings_work_on_numbers(spark, saved):
+    """Made-up reviews."""
+    rows = [(f"r{k}", f"reviewer{k % 7}", f"business{k % 5}", float(k % 3 + 2)) for k in range(60)]
+    reviews = spark.createDataFrame(rows, "review_id string, reviewer_id string, business_id string, stars double")
+    assert adjusted.reviewer_adjusted_ratings(reviews).count() == 5
+    assert saved and not any("string" in columns.values() for _, columns, _ in saved)
