@@ -88,6 +88,14 @@ def saved(monkeypatch):
     return tables
 
 
+def test_each_choice_stores_people_and_counts_but_no_edges(spark, saved):
+    """Made-up groups of 20 users, who all list the 5 users of their group."""
+    rows = [(100 + u, [u // 20 * 5 + k for k in range(5)]) for u in range(200)]
+    seeds = algorithms.campaign_seeds(spark.createDataFrame(rows, "user_id long, friends array<long>"), 20)
+    assert [(r.user_id, r.n_reached) for r in seeds.orderBy("rank").collect()] == [(5 * g, 20 * g + 20) for g in range(10)]
+    assert sum(n for _, _, n in saved) < 2 * 200 * 5
+
+
 def test_rounds_of_adjusted_ratings_work_on_numbers(spark, saved):
     """Made-up reviews."""
     rows = [(f"r{k}", f"reviewer{k % 7}", f"business{k % 5}", float(k % 3 + 2)) for k in range(60)]
