@@ -102,3 +102,11 @@ def test_rounds_of_adjusted_ratings_work_on_numbers(spark, saved):
     reviews = spark.createDataFrame(rows, "review_id string, reviewer_id string, business_id string, stars double")
     assert adjusted.reviewer_adjusted_ratings(reviews).count() == 5
     assert saved and not any("string" in columns.values() for _, columns, _ in saved)
+
+
+def test_pagerank_stores_a_row_per_list(spark, saved):
+    """Made-up lists: everybody lists the next 50 users."""
+    rows = [(u, [(u + k) % 100 for k in range(51)]) for u in range(100)]
+    ranks = algorithms.friend_pagerank(spark.createDataFrame(rows, "user_id long, friends array<long>"))
+    assert {round(r["rank"], 6) for r in ranks.collect()} == {0.01}
+    assert max(n for _, _, n in saved) == 100
