@@ -62,3 +62,20 @@ def shuffled_bytes(df) -> int:
         return (size.get().value() if size.isDefined() else 0) + sum(total(children.apply(i)) for i in range(children.size()))
 
     return total(df._jdf.queryExecution().executedPlan())
+
+
+def largest_broadcast(df) -> int:
+    """Run ``df`` and return the size in bytes of the largest table that its final plan sent whole to every task."""
+    df.collect()
+    largest, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "BroadcastExchangeExec":
+            largest = max(largest, node.metrics().apply("dataSize").value())
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return largest

@@ -10,10 +10,12 @@ import pytest
 
 from socialframe.operators import algorithms
 from socialframe.operators.adjusted import reviewer_adjusted_ratings
+from socialframe.operators.backtests import friend_suggestion_hits
 from socialframe.operators.business import business_recommendations
 from socialframe.plans import cli
 from socialframe.plans import queries as q
 from socialframe.plans import tables
+from helpers import largest_broadcast
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
@@ -146,3 +148,14 @@ def test_suggestion_backtest_job_counts_new_friendships(spark, tmp_path):
     cli.main(["friend_suggestion_backtest_job", "--input", f"friend_lines={friends}", "--input", f"new_friendships={made}",
               "--output", str(tmp_path / "ranks")])
     assert _text(tmp_path / "ranks") == ["1\t2\t1\t0.5"]
+
+
+def test_listed_friendships_are_not_sent_to_every_task(spark, tmp_path):
+    """Made-up lists of 2000 friends each, whose file is far smaller than their friendships."""
+    path = str(tmp_path / "lists")
+    spark.range(250).selectExpr("id AS user_id", "sequence(1000 * id, 1000 * id + 1999) AS friends").write.parquet(path)
+    new = spark.createDataFrame([(1, 7), (1, 1500), (2, 3)], "user_id long, friend_id long")
+    hits = friend_suggestion_hits(spark.read.parquet(path), new)
+    assert largest_broadcast(hits) < 8_000_000
+    # Users 1 and 2 know each other's neighbours; the new friends 7 and 1500 were not suggested or are listed.
+    assert {r["rank"]: (r.n_made, r.found_share) for r in hits.collect()} == {1: (0, 0.0), 2: (1, 0.5)}
