@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from socialframe.functions.text import address_state, category_pieces
-from socialframe.operators.joins import spread
+from socialframe.operators.joins import dealt, spread
 from socialframe.operators.ranking import dense_ids
 from socialframe.session import SavedTable
 
@@ -310,10 +310,12 @@ def business_recommendations(reviews: DataFrame, k: int = 10, n_related: int = 2
     related = (both.select(similarity.alias("similarity"), F.explode(ways).alias("way"))
                .select("way.business", "way.related", "similarity")
                .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= n_related))
-    offers = likes.join(spread(related), "business").select("reviewer", F.col("related").alias("business"), "similarity")
+    related = related.groupBy("business").agg(F.collect_list(F.struct(F.col("related").alias("business"), "similarity")).alias("offers"))
+    offers = likes.join(spread(related), "business").select("reviewer", "offers")
     # What the reviewer knows joins the offers without a similarity, and takes them out.
-    known = reviewed.select("reviewer", "business", F.lit(None).cast("double").alias("similarity"))
-    new = (offers.unionByName(known).repartition("reviewer").groupBy("reviewer", "business")
+    known = reviewed.select("reviewer", F.array(F.struct("business", F.lit(None).cast("double").alias("similarity"))).alias("offers"))
+    new = (dealt(offers.unionByName(known), "reviewer", n_related * likes.count()).select("reviewer", F.inline("offers"))
+           .groupBy("reviewer", "business")
            .agg(F.count("similarity").alias("n_links"), F.max("similarity").alias("similarity"), F.count(F.lit(1)).alias("n"))
            .where("n = n_links"))
     best = Window.partitionBy("reviewer").orderBy(F.desc("n_links"), F.desc("similarity"), "business")

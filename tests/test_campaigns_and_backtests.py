@@ -12,10 +12,10 @@ from socialframe.operators import algorithms
 from socialframe.operators.adjusted import reviewer_adjusted_ratings
 from socialframe.operators.backtests import friend_suggestion_hits
 from socialframe.operators.business import business_recommendations
-from socialframe.plans import cli
+from socialframe.plans import cli, jobs
 from socialframe.plans import queries as q
 from socialframe.plans import tables
-from helpers import largest_broadcast
+from helpers import largest_broadcast, shuffled_bytes
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
@@ -159,3 +159,15 @@ def test_listed_friendships_are_not_sent_to_every_task(spark, tmp_path):
     assert largest_broadcast(hits) < 8_000_000
     # Users 1 and 2 know each other's neighbours; the new friends 7 and 1500 were not suggested or are listed.
     assert {r["rank"]: (r.n_made, r.found_share) for r in hits.collect()} == {1: (0, 0.0), 2: (1, 0.5)}
+
+
+def test_the_result_of_a_backtest_is_stored_once(spark, tmp_path):
+    """Made-up reviews: a and b like x and y, and a third reviewer finds y later, as recommended."""
+    moments = {"a x": 1, "a y": 1, "b x": 1, "b y": 1, "c x": 1, "c y": 12}
+    lines = [(i, f"r{i}::{pair[0]}::{pair[2]}::5.0") for i, pair in enumerate(moments)]
+    times = [(i, f"r{i}", dt.datetime(2024, month, 1)) for i, month in enumerate(moments.values())]
+    spark.createDataFrame(lines, "line_no long, value string").write.parquet(str(tmp_path / "lines.parquet"))
+    spark.createDataFrame(times, "entry_id long, review_id string, posted_at timestamp").write.parquet(str(tmp_path / "times"))
+    result = jobs.recommendation_backtest_job(spark, str(tmp_path / "lines.parquet"), str(tmp_path / "times"), str(tmp_path / "out"))
+    assert shuffled_bytes(result) == 0
+    assert [tuple(r) for r in result.collect()] == [("c", 1, 1, 1, 1)]
