@@ -110,3 +110,11 @@ def test_pagerank_stores_a_row_per_list(spark, saved):
     ranks = algorithms.friend_pagerank(spark.createDataFrame(rows, "user_id long, friends array<long>"))
     assert {round(r["rank"], 6) for r in ranks.collect()} == {0.01}
     assert max(n for _, _, n in saved) == 100
+
+
+def test_core_numbers_store_a_row_per_list(spark, saved):
+    """Made-up lists: 60 users who all list each other."""
+    rows = [(u, [v for v in range(60) if v != u]) for u in range(60)]
+    cores = algorithms.k_core_numbers(spark.createDataFrame(rows, "user_id long, friends array<long>"))
+    assert {(r.user_id, r.core) for r in cores.collect()} == {(u, 59) for u in range(60)}
+    assert max(n for _, _, n in saved) == 60
