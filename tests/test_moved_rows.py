@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from socialframe.operators import adjusted, algorithms, graph
+from socialframe.operators import adjusted, algorithms, communities, graph
 from socialframe.session import SavedTable
 
 
@@ -118,3 +118,18 @@ def test_core_numbers_store_a_row_per_list(spark, saved):
     cores = algorithms.k_core_numbers(spark.createDataFrame(rows, "user_id long, friends array<long>"))
     assert {(r.user_id, r.core) for r in cores.collect()} == {(u, 59) for u in range(60)}
     assert max(n for _, _, n in saved) == 60
+
+
+def test_a_round_of_communities_moves_each_edge_twice(ring, monkeypatch):
+    class FirstRound(Exception):
+        pass
+
+    def save(df, label):
+        if label == "community-votes":
+            raise FirstRound(shuffled_rows(df))
+        return SavedTable(df, label)
+
+    monkeypatch.setattr(communities, "SavedTable", save)
+    with pytest.raises(FirstRound) as votes:
+        communities.modularity_communities(algorithms.mutual_edges(ring[0]))
+    assert votes.value.args[0] < 3 * 400 * 40
